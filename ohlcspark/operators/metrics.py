@@ -165,11 +165,11 @@ def roc_auc(counts: DataFrame, keys=GROUP) -> DataFrame:
     """Exact trapezoid area under the ROC curve; tied scores count half. NULL with one class."""
     contrib = F.col("neg") * (2 * F.col("tp") - F.col("pos"))
     agg = counts.groupBy(*keys).agg(
-        F.sum(F.col("pos") + F.col("neg")).alias("n"), F.sum(contrib).alias("_c"),
-        F.first("P").alias("P"), F.first("N").alias("N"),
+        F.sum(F.col("pos") + F.col("neg")).alias("_rows"), F.sum(contrib).alias("_c"),
+        F.first("P").alias("_P"), F.first("N").alias("_N"),
     )
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_c") / (2.0 * F.col("P") * F.col("N")))
-    return agg.select(*keys, F.col("n").cast("long").alias("n"), auc.alias("auc"))
+    auc = F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("_c") / (2.0 * F.col("_P") * F.col("_N")))
+    return agg.select(*keys, F.col("_rows").cast("long").alias("n"), auc.alias("auc"))
 
 
 def youden_threshold(counts: DataFrame, keys=GROUP) -> DataFrame:
@@ -271,3 +271,26 @@ def quality_at(df: DataFrame, thresholds: DataFrame, keys=GROUP, score: str = "s
         F.when(F.col("n_signals") > 0, F.col("_tp") / F.col("n_signals")).alias("precision"),
         F.when(F.col("_P") > 0, F.col("_tp") / F.col("_P")).alias("recall"),
     )
+
+
+def quality_at_thresholds(counts: DataFrame, thresholds: DataFrame, keys=GROUP, label: str = "policy") -> DataFrame:
+    """Signals, precision and recall at per-group thresholds, read from per-score counts.
+
+    ``counts`` is :func:`score_counts` output (one row per group and distinct score) and
+    ``thresholds`` a few rows per group; neither grows with the scored rows, so the range
+    join stays small. A threshold above every score gives 0 signals and a NULL precision.
+    """
+    keys = _g(keys)
+    totals = counts.groupBy(*keys).agg(F.first("P").alias("_P"))
+    c = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("score"), "pos", "neg")
+    cond = [thresholds[k] == c[f"_c_{k}"] for k in keys] + [c["score"] >= thresholds["threshold"]]
+    j = thresholds.join(c, cond, "left")
+    agg = j.groupBy(*keys, label, "threshold").agg(
+        F.coalesce(F.sum("pos"), F.lit(0)).alias("_tp"), F.coalesce(F.sum("neg"), F.lit(0)).alias("_fp"))
+    agg = agg.join(totals, keys)
+    n = F.col("_tp") + F.col("_fp")
+    return agg.select(
+        *keys, label, "threshold", n.cast("long").alias("n_signals"),
+        F.when(n > 0, F.col("_tp") / n).alias("precision"),
+        F.when(F.col("_P") > 0, F.col("_tp") / F.col("_P")).alias("recall"),
+    )
