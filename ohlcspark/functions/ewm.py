@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ohlcspark.functions.series import BLK, CORE, POS, Layout
+from ohlcspark.functions.series import BLK, CORE, POS, Layout, materialize
 
 
 @dataclass(frozen=True)
@@ -107,6 +107,7 @@ def add_ewms(df: DataFrame, lay: Layout, specs: list[Ewm]) -> DataFrame:
     """Add one column per spec; every row of every block (halo rows too) gets its exact value."""
     if not specs:
         return df
+    df = materialize(df)
     keys = list(lay.keys)
     bkeys = lay.block_keys
     block_rows, before = lay.block_rows, lay.before

@@ -199,6 +199,17 @@ def running_totals(df: DataFrame, lay: Layout, values: dict[str, Column]) -> Dat
     return df.drop(*tmp.values(), *[f"_off_{n}" for n in tmp])
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Steps that read their input twice (a per-block summary and the pass that uses it) would
+    otherwise recompute the whole upstream plan for each read, and chained steps would
+    multiply that work. A reliable checkpoint runs the upstream once, keeps the partitioning,
+    and survives the loss of an executor.
+    """
+    return df.checkpoint(eager=True)
+
+
 def per_series(df: DataFrame, lay: Layout, stats: DataFrame) -> DataFrame:
     """Join one-row-per-series ``stats`` to every block without re-shuffling rows by symbol.
 
@@ -212,6 +223,7 @@ def per_series(df: DataFrame, lay: Layout, stats: DataFrame) -> DataFrame:
 
 def series_extremes(df: DataFrame, lay: Layout, cols: list[str]) -> DataFrame:
     """Join each series' smallest and largest non-null value of ``cols`` (whole history)."""
+    df = materialize(df)
     ext = df.filter(F.col(CORE)).groupBy(*lay.keys).agg(
         *[F.min(c).alias(f"_min_{c}") for c in cols], *[F.max(c).alias(f"_max_{c}") for c in cols]
     )

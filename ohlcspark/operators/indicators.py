@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from ohlcspark.functions.ewm import Ewm, add_ewms, span_alpha
 from ohlcspark.functions.numeric import div
 from ohlcspark.functions.series import (
-    CORE,
     Layout,
     lag,
     partial_frame_list,
@@ -28,6 +27,38 @@ from ohlcspark.functions.series import (
 )
 
 
+def run_plans(df: DataFrame, lay: Layout, plans: list[list]) -> DataFrame:
+    """Run indicator plans together, batching their exponential means round by round.
+
+    A plan is a list of steps: a callable ``DataFrame -> DataFrame`` or a list of :class:`Ewm`
+    specs. The r-th Ewm list of every plan runs in one :func:`add_ewms` call, after each plan's
+    steps before it, so a whole feature set needs as many block scans as its deepest chain of
+    exponential means rather than one per indicator.
+    """
+    segments = []
+    for plan in plans:
+        segs, cur = [], []
+        for step in plan:
+            if isinstance(step, list):
+                segs.append((cur, step))
+                cur = []
+            else:
+                cur.append(step)
+        segments.append((segs, cur))
+    rounds = max((len(segs) for segs, _ in segments), default=0)
+    for r in range(rounds):
+        specs = []
+        for segs, _ in segments:
+            if r < len(segs):
+                for fn in segs[r][0]:
+                    df = fn(df)
+                specs += segs[r][1]
+        df = add_ewms(df, lay, specs)
+    for _, tail in segments:
+        for fn in tail:
+            df = fn(df)
+    return df
+
 
 # Rows of history each indicator needs before a block's first core row.
 def halo_sma(n): return n - 1
@@ -58,38 +89,55 @@ def add_sma(df: DataFrame, lay: Layout, periods, src: str = "close", names=None)
     return df.withColumns({names[n]: rolling_mean(src, lay, n) for n in periods})
 
 
-def add_ema(df: DataFrame, lay: Layout, periods, src: str = "close", names=None) -> DataFrame:
+def ema_plan(periods, src: str = "close", names=None) -> list:
     names = names or {n: f"ema_{n}" for n in periods}
-    return add_ewms(df, lay, [Ewm(src, span_alpha(n), names[n]) for n in periods])
+    return [[Ewm(src, span_alpha(n), names[n]) for n in periods]]
 
 
-def add_macd(df: DataFrame, lay: Layout, settings, src: str = "close", names=None) -> DataFrame:
+def add_ema(df: DataFrame, lay: Layout, periods, src: str = "close", names=None) -> DataFrame:
+    return run_plans(df, lay, [ema_plan(periods, src, names)])
+
+
+def macd_plan(settings, src: str = "close", names=None, tag: str = "") -> list:
     """MACD = ewm(span fast) - ewm(span slow); signal = ewm(MACD, span signal)."""
     names = names or {s: (f"macd_{s[0]}_{s[1]}", f"macd_signal_{s[0]}_{s[1]}_{s[2]}") for s in settings}
     spans = sorted({s[0] for s in settings} | {s[1] for s in settings})
-    df = add_ewms(df, lay, [Ewm(src, span_alpha(n), f"_ema{n}") for n in spans])
-    df = df.withColumns({names[s][0]: F.col(f"_ema{s[0]}") - F.col(f"_ema{s[1]}") for s in settings})
-    df = add_ewms(df, lay, [Ewm(names[s][0], span_alpha(s[2]), names[s][1]) for s in settings])
-    return df.drop(*[f"_ema{n}" for n in spans])
+    tmp = {n: f"_ema{tag}{n}" for n in spans}
+    return [
+        [Ewm(src, span_alpha(n), tmp[n]) for n in spans],
+        lambda df: df.withColumns({names[s][0]: F.col(tmp[s[0]]) - F.col(tmp[s[1]]) for s in settings}),
+        [Ewm(names[s][0], span_alpha(s[2]), names[s][1]) for s in settings],
+        lambda df: df.drop(*tmp.values()),
+    ]
 
 
-def add_rsi(df: DataFrame, lay: Layout, periods, src: str = "close", names=None) -> DataFrame:
+def add_macd(df: DataFrame, lay: Layout, settings, src: str = "close", names=None) -> DataFrame:
+    return run_plans(df, lay, [macd_plan(settings, src, names)])
+
+
+def rsi_plan(lay: Layout, periods, src: str = "close", names=None) -> list:
     """100 G / (G + D) with G, D the ewm(1/n) of gains and losses; NULL where G + D = 0."""
     names = names or {n: f"rsi_{n}" for n in periods}
     d = F.col(src) - lag(src, lay)
-    df = df.withColumns({
-        "_gain": F.when(d.isNull(), F.lit(None).cast("double")).when(d > 0, d).otherwise(F.lit(0.0)),
-        "_loss": F.when(d.isNull(), F.lit(None).cast("double")).when(d < 0, -d).otherwise(F.lit(0.0)),
-    })
-    specs = [Ewm("_gain", 1.0 / n, f"_G{n}", skip=1) for n in periods]
-    specs += [Ewm("_loss", 1.0 / n, f"_D{n}", skip=1) for n in periods]
-    df = add_ewms(df, lay, specs)
-    df = df.withColumns({
-        names[n]: F.when(F.col(f"_G{n}") + F.col(f"_D{n}") != 0,
-                         100 * F.col(f"_G{n}") / (F.col(f"_G{n}") + F.col(f"_D{n}")))
-        for n in periods
-    })
-    return df.drop("_gain", "_loss", *[f"_G{n}" for n in periods], *[f"_D{n}" for n in periods])
+    nul = F.lit(None).cast("double")
+    tmp = ["_gain", "_loss"] + [f"_{p}{n}" for n in periods for p in ("G", "D")]
+    return [
+        lambda df: df.withColumns({
+            "_gain": F.when(d.isNull(), nul).when(d > 0, d).otherwise(F.lit(0.0)),
+            "_loss": F.when(d.isNull(), nul).when(d < 0, -d).otherwise(F.lit(0.0)),
+        }),
+        [Ewm("_gain", 1.0 / n, f"_G{n}", skip=1) for n in periods]
+        + [Ewm("_loss", 1.0 / n, f"_D{n}", skip=1) for n in periods],
+        lambda df: df.withColumns({
+            names[n]: F.when(F.col(f"_G{n}") + F.col(f"_D{n}") != 0,
+                             100 * F.col(f"_G{n}") / (F.col(f"_G{n}") + F.col(f"_D{n}")))
+            for n in periods
+        }).drop(*tmp),
+    ]
+
+
+def add_rsi(df: DataFrame, lay: Layout, periods, src: str = "close", names=None) -> DataFrame:
+    return run_plans(df, lay, [rsi_plan(lay, periods, src, names)])
 
 
 def add_stoch_k(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
@@ -112,25 +160,35 @@ def add_stoch_d(df: DataFrame, lay: Layout, periods, smooth: int = 3, k_names=No
     return df.withColumns({names[n]: rolling_mean(k_names[n], lay, smooth) for n in periods})
 
 
-def add_stoch_rsi(df: DataFrame, lay: Layout, periods, rsi_names=None, names=None) -> DataFrame:
+def stoch_rsi_plan(lay: Layout, periods, rsi_names=None, names=None, with_rsi: bool = True) -> list:
     """n-row mean of (rsi - m) / (M - m), with m, M the extremes of the whole series' rsi_n.
 
-    The extremes include later rows, so this value sees the future by design.
+    The extremes include later rows, so this value sees the future by design. With
+    ``with_rsi`` the plan computes the RSI columns itself (and drops them at the end).
     """
     rsi_names = rsi_names or {n: f"rsi_{n}" for n in periods}
     names = names or {n: f"stoch_rsi_{n}" for n in periods}
-    missing = [n for n in periods if rsi_names[n] not in df.columns]
-    if missing:
-        df = add_rsi(df, lay, missing, names={n: rsi_names[n] for n in missing})
     cols = [rsi_names[n] for n in periods]
-    df = series_extremes(df, lay, cols)
-    scaled = {}
-    for n in periods:
-        r, lo, hi = F.col(rsi_names[n]), F.col(f"_min_{rsi_names[n]}"), F.col(f"_max_{rsi_names[n]}")
-        scaled[f"_s{n}"] = F.when(hi != lo, (r - lo) / (hi - lo))
-    df = df.withColumns(scaled)
-    df = df.withColumns({names[n]: rolling_mean(f"_s{n}", lay, n) for n in periods})
-    return df.drop(*scaled, *[f"_min_{c}" for c in cols], *[f"_max_{c}" for c in cols])
+
+    def finish_(df):
+        df = series_extremes(df, lay, cols)
+        scaled = {}
+        for n in periods:
+            r, lo, hi = F.col(rsi_names[n]), F.col(f"_min_{rsi_names[n]}"), F.col(f"_max_{rsi_names[n]}")
+            scaled[f"_s{n}"] = F.when(hi != lo, (r - lo) / (hi - lo))
+        df = df.withColumns(scaled)
+        df = df.withColumns({names[n]: rolling_mean(f"_s{n}", lay, n) for n in periods})
+        df = df.drop(*scaled, *[f"_min_{c}" for c in cols], *[f"_max_{c}" for c in cols])
+        return df.drop(*cols) if with_rsi else df
+
+    head = rsi_plan(lay, periods, names=rsi_names) if with_rsi else []
+    return [*head, finish_]
+
+
+def add_stoch_rsi(df: DataFrame, lay: Layout, periods, rsi_names=None, names=None) -> DataFrame:
+    rsi_names = rsi_names or {n: f"rsi_{n}" for n in periods}
+    have = all(rsi_names[n] in df.columns for n in periods)
+    return run_plans(df, lay, [stoch_rsi_plan(lay, periods, rsi_names, names, with_rsi=not have)])
 
 
 def add_mfi(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
@@ -163,33 +221,44 @@ def add_atr(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
     return df.withColumns({names[n]: rolling_mean("_tr", lay, n) for n in periods}).drop("_tr")
 
 
-def add_adx(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
-    """Average directional index: 100 ewm(|DI+ - DI-| / (DI+ + DI-), 1/n)."""
+def adx_plan(lay: Layout, periods, names=None) -> list:
+    """Average directional index: 100 ewm(|DI+ - DI-| / (DI+ + DI-), 1/n).
+
+    DI+- = ewm(DM+- / ATR_n, 1/n), with ATR_n the simple mean true range.
+    """
     names = names or {n: f"adx_{n}" for n in periods}
     up = F.col("high") - lag("high", lay)
     down = lag("low", lay) - F.col("low")
     nul = F.lit(None).cast("double")
-    df = df.withColumns({
-        "_dmp": F.when(up.isNull(), nul).when((up > down) & (up > 0), up).otherwise(F.lit(0.0)),
-        "_dmm": F.when(up.isNull(), nul).when((down > up) & (down > 0), down).otherwise(F.lit(0.0)),
-        "_tr": true_range(lay),
-    })
-    df = df.withColumns({f"_atr{n}": rolling_mean("_tr", lay, n) for n in periods})
-    df = df.withColumns({
-        **{f"_rp{n}": div("_dmp", f"_atr{n}") for n in periods},
-        **{f"_rm{n}": div("_dmm", f"_atr{n}") for n in periods},
-    })
-    specs = [Ewm(f"_rp{n}", 1.0 / n, f"_dip{n}", skip=n) for n in periods]
-    specs += [Ewm(f"_rm{n}", 1.0 / n, f"_dim{n}", skip=n) for n in periods]
-    df = add_ewms(df, lay, specs)
-    df = df.withColumns({
-        f"_dx{n}": div(F.abs(F.col(f"_dip{n}") - F.col(f"_dim{n}")), F.col(f"_dip{n}") + F.col(f"_dim{n}"))
-        for n in periods
-    })
-    df = add_ewms(df, lay, [Ewm(f"_dx{n}", 1.0 / n, f"_adx{n}", skip=n) for n in periods])
-    df = df.withColumns({names[n]: 100 * F.col(f"_adx{n}") for n in periods})
     tmp = ["_dmp", "_dmm", "_tr"] + [f"_{p}{n}" for n in periods for p in ("atr", "rp", "rm", "dip", "dim", "dx", "adx")]
-    return df.drop(*tmp)
+
+    def prep(df):
+        df = df.withColumns({
+            "_dmp": F.when(up.isNull(), nul).when((up > down) & (up > 0), up).otherwise(F.lit(0.0)),
+            "_dmm": F.when(up.isNull(), nul).when((down > up) & (down > 0), down).otherwise(F.lit(0.0)),
+            "_tr": true_range(lay),
+        })
+        df = df.withColumns({f"_atr{n}": rolling_mean("_tr", lay, n) for n in periods})
+        return df.withColumns({
+            **{f"_rp{n}": div("_dmp", f"_atr{n}") for n in periods},
+            **{f"_rm{n}": div("_dmm", f"_atr{n}") for n in periods},
+        })
+
+    return [
+        prep,
+        [Ewm(f"_rp{n}", 1.0 / n, f"_dip{n}", skip=n) for n in periods]
+        + [Ewm(f"_rm{n}", 1.0 / n, f"_dim{n}", skip=n) for n in periods],
+        lambda df: df.withColumns({
+            f"_dx{n}": div(F.abs(F.col(f"_dip{n}") - F.col(f"_dim{n}")), F.col(f"_dip{n}") + F.col(f"_dim{n}"))
+            for n in periods
+        }),
+        [Ewm(f"_dx{n}", 1.0 / n, f"_adx{n}", skip=n) for n in periods],
+        lambda df: df.withColumns({names[n]: 100 * F.col(f"_adx{n}") for n in periods}).drop(*tmp),
+    ]
+
+
+def add_adx(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
+    return run_plans(df, lay, [adx_plan(lay, periods, names)])
 
 
 def add_rate_of_change(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
@@ -240,14 +309,24 @@ def add_adl(df: DataFrame, lay: Layout, out: str = "adl", filled: str | None = "
     return df.withColumns(cols).drop("_mfv", "_adl_run", *(["_adl_cnt"] if count else []))
 
 
+def chaikin_plan(lay: Layout, out: str = "chaikin", adl: str = "adl", min_obs: int = 9,
+                 with_adl: bool = True) -> list:
+    """ewm(adl, span 3) - ewm(adl, span 10), defined once 9 non-null adl values have been seen.
+
+    With ``with_adl`` the plan adds the unfilled ADL as ``adl`` and its running count first.
+    """
+    head = [lambda df: add_adl(df, lay, out=adl, filled=None, count="_adl_n")] if with_adl else []
+    return [
+        *head,
+        [Ewm(adl, span_alpha(3), f"_ch3{out}"), Ewm(adl, span_alpha(10), f"_ch10{out}")],
+        lambda df: df.withColumn(out, F.when(F.col("_adl_n") >= min_obs, F.col(f"_ch3{out}") - F.col(f"_ch10{out}")))
+        .drop(f"_ch3{out}", f"_ch10{out}"),
+    ]
+
+
 def add_chaikin(df: DataFrame, lay: Layout, out: str = "chaikin", adl: str = "adl", min_obs: int = 9) -> DataFrame:
-    """ewm(adl, span 3) - ewm(adl, span 10), defined once 9 non-null adl values have been seen."""
-    drop = []
-    if adl not in df.columns or "_adl_n" not in df.columns:
-        df = add_adl(df, lay, out=adl, filled=None, count="_adl_n")
-    df = add_ewms(df, lay, [Ewm(adl, span_alpha(3), "_ch3"), Ewm(adl, span_alpha(10), "_ch10")])
-    df = df.withColumn(out, F.when(F.col("_adl_n") >= min_obs, F.col("_ch3") - F.col("_ch10")))
-    return df.drop("_ch3", "_ch10", "_adl_n", *drop)
+    have = adl in df.columns and "_adl_n" in df.columns
+    return run_plans(df, lay, [chaikin_plan(lay, out, adl, min_obs, with_adl=not have)]).drop("_adl_n")
 
 
 def add_rolling_means(df: DataFrame, lay: Layout, src: str, periods, names=None) -> DataFrame:
