@@ -294,3 +294,14 @@ def quality_at_thresholds(counts: DataFrame, thresholds: DataFrame, keys=GROUP,
         F.when(n > 0, F.col("_tp") / n).alias("precision"),
         F.when(F.col("_P") > 0, F.col("_tp") / F.col("_P")).alias("recall"),
     )
+
+
+def top_k(importance: DataFrame, k: int = 20, keys=("symbol",)) -> DataFrame:
+    """The k most important features per group, most important first, ties by name.
+
+    The input has one row per group and feature, so each window partition holds only as many
+    rows as the model has inputs.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col("importance").desc(), F.col("feature"))
+    ranked = importance.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.filter(F.col("rank") <= k).select(*keys, "rank", "feature", "importance")
