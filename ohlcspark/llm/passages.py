@@ -1,6 +1,6 @@
 """Remove passages that already stand in an earlier document.
 
-Any 50-byte string found in two documents has the same smallest 16-byte gram in both, its anchor.
+Any 50-byte string found in two documents has the same smallest 24-byte gram in both, its anchor.
 Anchors that occur in one place only rule out most of the text by counting. Around the others, each
 document's strings are cut out as short spans, spans with the same anchor meet in one task, and a
 suffix array over them finds the equal strings and the first document of each.
@@ -21,7 +21,8 @@ from ohlcspark.llm.suffixes import share_prefix, suffix_order
 from ohlcspark.llm.text import Texts, slices
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
+ANCHOR_BYTES = 6
 BLOCK_BYTES = 1 << 20
 FAR = np.uint64(2**64 - 1)
 
@@ -51,13 +52,86 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (low[first] >> np.uint64(16)).astype(np.int64), first, np.flatnonzero(stop) + LENGTH
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(anchor: np.ndarray) -> bytes:
+    return anchor.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :ANCHOR_BYTES].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // ANCHOR_BYTES, 8), np.uint8)
+    wide[:, :ANCHOR_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, ANCHOR_BYTES)
+    return wide.reshape(-1).view("<i8")
+
+
+def _pack_ids(ids: np.ndarray) -> bytes:
+    """Ascending ids as compressed steps, which are mostly small."""
+    return pa.compress(np.diff(ids, prepend=0).astype("<i8").tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd"), "<i8"))
+
+
+def _list_anchors(parts: int):
+    """Anchors of each batch by part, once each; those of several documents here are known to be shared.
+
+    A text that repeats an earlier one of the batch is left out, for it is removed as a whole.
+    """
+    names = ["part", "known", "doc_ids", "anchors"]
+
+    def rows(part: list[int], known: bool, doc: list[np.ndarray], anchor: list[np.ndarray]) -> pa.RecordBatch:
+        packed = [pa.array(map(_pack_ids, doc), pa.binary()), pa.array(map(_pack, anchor), pa.binary())]
+        return pa.record_batch([pa.array(part, pa.int32()), pa.array([known] * len(part)), *packed], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, found, owners, digests = batch.column(0).to_numpy(), [], [], []
+            for first, _, texts in slices(batch.column(1)):
+                anchor, start, _ = anchors(texts)
+                found.append(anchor)
+                owners.append(first + np.searchsorted(texts.offsets, start, side="right") - 1)
+                digests.append(texts.hashes(texts.offsets[:-1], texts.offsets[1:]))
+            if not found:
+                continue
+            digest, anchor, owner = np.concatenate(digests), np.concatenate(found), np.concatenate(owners)
+            order = np.lexsort((ids, digest))
+            single = np.ones(len(ids), bool)
+            single[order[1:]] = digest[order[1:]] != digest[order[:-1]]
+            anchor, owner = anchor[single[owner]], owner[single[owner]]
+            order = np.lexsort((owner, anchor))
+            anchor, owner = anchor[order], owner[order]
+            new = np.r_[True, anchor[1:] != anchor[:-1]][: len(anchor)]
+            other = new | np.r_[True, owner[1:] != owner[:-1]][: len(anchor)]
+            anchor, owner, new = anchor[other], owner[other], new[other]
+            several = ~new | np.r_[~new[1:], False][: len(new)]
+            if several.any():
+                yield rows([int(anchor[several][0] % parts)], True, [ids[owner[several]]], [anchor[several]])
+            anchor, doc = anchor[new], ids[owner[new]]
+            part = anchor % parts
+            order = np.lexsort((doc, part))
+            heads = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0][: len(order)])
+            if len(heads):
+                yield rows(part[order][heads].tolist(), False, np.split(doc[order], heads[1:]), np.split(anchor[order], heads[1:]))
+
+    return run
+
+
+def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, anchor) for every anchor that several documents have."""
+    docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in batches:
-        for first, end, texts in slices(batch.column(1)):
-            anchor, start, _ = anchors(texts)
-            ends = np.searchsorted(start, texts.offsets)
-            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(anchor))
-            yield pa.record_batch([batch.column(0)[first:end], lists], ["doc_id", "anchors"])
+        for known, doc_ids, packed in zip(*(column.to_pylist() for column in batch.columns[1:])):
+            anchor = _unpack(packed)
+            doc = _unpack_ids(doc_ids, len(anchor))
+            if known:
+                yield pa.record_batch([pa.array(doc), pa.array(anchor)], ["doc_id", "anchor"])
+            else:
+                docs.append(doc)
+                found.append(anchor)
+    doc, anchor = np.concatenate(docs), np.concatenate(found)
+    order = np.argsort(anchor, kind="stable")
+    same = anchor[order][1:] == anchor[order][:-1]
+    shared = order[(np.r_[False, same] | np.r_[same, False])[: len(order)]]
+    yield pa.record_batch([pa.array(doc[shared]), pa.array(anchor[shared])], ["doc_id", "anchor"])
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,11 +251,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
-    places = texts.mapInArrow(_list_anchors, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
-    common = places.groupBy("anchor").count().filter("count > 1").select("anchor")
-    shared = places.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = (texts.join(shared, "doc_id").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared")
+    shared = (texts.mapInArrow(_list_anchors(4 * parts), "part int, known boolean, doc_ids binary, anchors binary")
+              .repartition(parts, "part").mapInArrow(_find_shared, "doc_id long, anchor long")
+              .repartition(parts, "doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
+    # Both joins leave every text in place, so they share one shuffle of the texts.
+    spans = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared")
              .mapInArrow(_cut_spans, "anchor long, doc_id long, start long, stop long, body binary")
              .repartition(parts, "anchor").sortWithinPartitions("anchor")
              .mapInArrow(_judge_spans, "doc_id long, start long, stop long"))
