@@ -10,10 +10,13 @@ ids before it. Blocks are stored as Parquet rows, so Spark reads and writes them
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +28,11 @@ from tokenizers import Tokenizer
 from ohlcspark.session import shared_dir
 
 BLOCK_IDS = 1 << 18
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
 KEPT_CHARS = 64
 END_ID = 1
+SEPARATORS = re.compile("[\x1c-\x1f]")
+LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SCHEMA = "part int, start long, doc_ids array<long>, ends array<long>, packed binary"
 
 
@@ -50,8 +55,9 @@ def unpack_bits(packed: bytes, width: int, first: int, count: int) -> np.ndarray
 class WordEncoder:
     """The tokenizers library over texts whose words repeat: each different word is encoded once.
 
-    Holds for vocabularies that drop white space and join nothing across it. Texts with separator
-    controls (0x1C to 0x1F), which Python splits at and the library does not, are encoded whole.
+    Holds for lower-case vocabularies that drop white space and join nothing across it, nor letters
+    with punctuation. Texts with separator controls (0x1C to 0x1F), which Python splits at and the
+    library does not, are encoded whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -60,19 +66,23 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
-        cut = [[text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split() for text in texts]
+        cut = [[text] if SEPARATORS.search(text) else text.encode().translate(LOWER).decode().split() for text in texts]
         used = set().union(*cut)
-        new = list(used - self.known.keys())
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, list(used)
-        for k in range(0, len(new), 4096):
-            self.known.update(zip(new[k : k + 4096], self._ids(new[k : k + 4096])))
+        if len(self.known) + len(used - self.known.keys()) > KEPT_WORDS:
+            self.known = {}
+        new = used - self.known.keys()
+        stems = {word: stem for word in new if (stem := word.rstrip(punctuation)) != word and stem.isalnum()}
+        parts = {part for word, stem in stems.items() for part in (stem, word[len(stem) :])}
+        plain = list((new - stems.keys() | parts) - self.known.keys())
+        for k in range(0, len(plain), 4096):
+            self.known.update(zip(plain[k : k + 4096], self._ids(plain[k : k + 4096])))
+        self.known.update((word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items())
         out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        for word in [word for word in used if len(word) > KEPT_CHARS]:
+        for word in [word for word in used | parts if len(word) > KEPT_CHARS]:
             del self.known[word]
         return out
 
