@@ -8,6 +8,9 @@ two block scans. ``HALO_*`` is the number of earlier rows a block needs for exac
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,8 +93,12 @@ def add_multitimeframe(df: DataFrame, lay: Layout) -> DataFrame:
 
 
 def drop_warmup(df: DataFrame, cols=MULTITIMEFRAME_COLUMNS) -> DataFrame:
-    """Keep rows where every feature is defined."""
-    return df.na.drop(subset=list(cols))
+    """Keep rows where every feature is defined.
+
+    One condition per column: the optimizer copies a single predicate over all columns for every
+    mix of old and new names once they are renamed, which never ends for 60 columns.
+    """
+    return df.filter(reduce(and_, [F.col(c).isNotNull() & ~F.isnan(c) for c in cols]))
 
 
 # Periods of the legacy set.
@@ -144,4 +151,4 @@ def add_legacy(df: DataFrame, lay: Layout) -> DataFrame:
         ind.rsi_plan(lay, list(LEGACY_RSI), names=LEGACY_RSI),
         ind.chaikin_plan(lay, out="CHAIKIN", adl="_adl", with_adl=False),
     ]
-    return ind.run_plans(df, lay, plans).drop("_adl", "_adl_n")
+    return ind.run_plans(df, lay, plans).withColumn("ADL", F.coalesce("_adl", F.lit(0.0))).drop("_adl", "_adl_n")

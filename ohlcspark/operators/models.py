@@ -4,8 +4,7 @@ One model is fitted per pair (and fold or policy); the fits are distributed MLli
 concurrently from a small thread pool, each reading only its pair's rows of a checkpointed
 table. Presets carry the tree count, depth and step size; early stopping uses MLlib's
 validation set (``validationIndicatorCol``), which stops when the validation loss improves by
-less than ``validationTol`` rather than after a number of rounds without improvement. The
-session setting ``ohlcspark.gbt.max_trees`` caps every preset's tree count (for quick runs).
+less than ``validationTol`` rather than after a number of rounds without improvement.
 Regression labels near 1.0 (price ratios) are trained in basis points and converted back, so
 the relative tolerance is meaningful.
 """
@@ -48,12 +47,9 @@ SEED = 42
 VALID = "_is_valid"
 
 
-MAX_TREES_CONF = "ohlcspark.gbt.max_trees"
 
-
-def _estimator(preset: Preset, label: str, classifier: bool, weight: str | None, valid: bool, cap: int | None):
-    iters = min(preset.iterations, cap) if cap else preset.iterations
-    common = dict(featuresCol="features", labelCol=label, maxIter=iters, maxDepth=preset.depth,
+def _estimator(preset: Preset, label: str, classifier: bool, weight: str | None, valid: bool):
+    common = dict(featuresCol="features", labelCol=label, maxIter=preset.iterations, maxDepth=preset.depth,
                   stepSize=preset.rate, seed=SEED, featureSubsetStrategy="all")
     if weight:
         common["weightCol"] = weight
@@ -71,8 +67,7 @@ def fit(df: DataFrame, features: list[str], label: str, preset: Preset, classifi
         data = data.unionByName(valid.withColumn(VALID, F.lit(True)))
     data = data.withColumn(label, F.col(label).cast("double"))
     asm = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    cap = df.sparkSession.conf.get(MAX_TREES_CONF, None)
-    est = _estimator(preset, label, classifier, weight, use_valid, int(cap) if cap else None)
+    est = _estimator(preset, label, classifier, weight, use_valid)
     return Pipeline(stages=[asm, est]).fit(data)
 
 

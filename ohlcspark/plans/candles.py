@@ -21,7 +21,7 @@ def ingest_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate raw klines of all pairs and the benchmark, quarantine invalid rows, keep the
     last-fetched valid version of each candle and publish the candle table by symbol."""
     raw = kl.read_raw_klines(spark, kl.raw_kline_paths(base_dir))
-    kl.write_rejects(kl.kline_rejects(raw), output_dir(spark, base_dir, "kline_rejects"))
+    kl.write_rejects(kl.kline_rejects(raw), output_dir(spark, base_dir, "ingest_rejects"))
     path = output_dir(spark, base_dir, "candles")
     kl.write_candle_table(kl.clean_candles(raw), path)
     return kl.read_candle_table(spark, path)
@@ -31,9 +31,10 @@ def kline_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of the kline ingest: each invalid raw row with the first rule it breaks."""
     raw = kl.read_raw_klines(spark, kl.raw_kline_paths(base_dir))
     path = output_dir(spark, base_dir, "kline_rejects")
-    kl.write_rejects(kl.kline_rejects(raw), path)
+    rejects = kl.kline_rejects(raw)
+    kl.write_rejects(rejects, path)
     cols = ["symbol", "open_time", "open", "high", "low", "close", "volume", "fetched_at", "reason"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(rejects.schema).parquet(path).select(*cols)
 
 
 def read_candles(spark: SparkSession, base_dir: str) -> DataFrame:

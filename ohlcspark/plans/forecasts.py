@@ -30,7 +30,7 @@ FIXED_POLICY_THRESHOLD = 0.7
 
 def normalise_pair(c: str = "pair"):
     """'btc/usdt ', 'BTC_USDT' and ' BTC/USDT' all become 'BTC_USDT'."""
-    return F.upper(F.regexp_replace(F.trim(F.col(c)), "/", "_"))
+    return F.upper(F.regexp_replace(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""), "/", "_"))
 
 
 def models(spark: SparkSession, base_dir: str) -> DataFrame:

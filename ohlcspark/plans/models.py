@@ -340,7 +340,7 @@ def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
         fit_rows = df.filter(F.col("part") == "fit")
         corr = sel.correlation_matrix(fit_rows.select("symbol", *feats), feats)
         nodes = corr.select("symbol").distinct().withColumn("feature", F.explode(F.array(*[F.lit(f) for f in feats])))
-        comp = sel.components(nodes, sel.correlated_pairs(corr), rounds=len(feats) - 1)
+        comp = sel.components(nodes, sel.correlated_pairs(corr))
         kept = comp.filter("kept").groupBy("symbol").agg(F.collect_list("feature").alias("f")).collect()
         syms = symbols(df)
         dec = {r.symbol: sorted(r.f) for r in kept}

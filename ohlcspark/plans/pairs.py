@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcspark.functions.series import Layout, finish, layout, with_position
@@ -46,12 +46,9 @@ def pair_spans(c: DataFrame, benchmark: str = BENCHMARK, pairs: DataFrame | None
     if pairs is not None:
         listed = cov.join(pairs.select("symbol").distinct(), "symbol", "left_semi")
         cov = listed.filter(F.col("symbol") != benchmark).unionByName(cov.filter(F.col("symbol") == benchmark))
-    everything = Window.partitionBy()
     is_b = F.col("symbol") == benchmark
-    cov = cov.withColumns({
-        "_bfirst": F.max(F.when(is_b, F.col("_first"))).over(everything),
-        "_blast": F.max(F.when(is_b, F.col("_last"))).over(everything),
-    })
+    bench = c.filter(is_b)
+    cov = cov.withColumns({"_bfirst": bench.select(F.min("date")).scalar(), "_blast": bench.select(F.max("date")).scalar()})
     spans = cov.filter(~is_b).select(
         "symbol", F.greatest("_first", "_bfirst").alias("lo"), F.least("_last", "_blast").alias("hi"))
     return spans.filter(F.col("lo") <= F.col("hi"))

@@ -115,7 +115,7 @@ def decorrelated_features(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = corr.select("symbol").distinct().withColumn(
         "feature", F.explode(F.array(*[F.lit(f) for f in CANDLE_FEATURES])))
     edges = sel.correlated_pairs(corr, CORRELATION_CUT)
-    return sel.components(feats, edges, rounds=len(CANDLE_FEATURES) - 1).select(
+    return sel.components(feats, edges).select(
         "symbol", "feature", "component", "kept")
 
 

@@ -31,13 +31,14 @@ def counted_trades(stream: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataF
     """Trades that arrive in time for their minute, each trade once.
 
     Watermarks need a zoned timestamp; with the session in UTC the wall-clock ``ts`` converts
-    exactly, and candle times are converted back at the end.
+    exactly, and candle times are converted back at the end. A trade at the start of its minute may
+    arrive a minute and the lateness after its own time, so the watermark trails by more than that.
     """
     ev = F.col("ts").cast("timestamp")
     minute = F.window(EVENT, "1 minute")
     on_time = F.col("received_at").cast("timestamp") <= minute.end + F.expr(f"INTERVAL {lateness}")
     return (stream.withColumn(EVENT, ev)
-            .withWatermark(EVENT, lateness)
+            .withWatermark(EVENT, f"{lateness} 61 seconds")
             .filter(on_time)
             .dropDuplicates(["trade_id", EVENT]))
 

@@ -69,7 +69,7 @@ def test_components_chain_example(spark):
     corr = spark.createDataFrame(
         [("S", "a", "b", 0.995), ("S", "b", "c", 0.999), ("S", "a", "d", -1.0)],
         "symbol string, feature_a string, feature_b string, corr double")
-    out = {r.feature: (r.component, r.kept) for r in sel.components(feats, sel.correlated_pairs(corr), rounds=3).collect()}
+    out = {r.feature: (r.component, r.kept) for r in sel.components(feats, sel.correlated_pairs(corr)).collect()}
     assert out == {"a": ("a", True), "b": ("a", False), "c": ("a", False), "d": ("d", True)}
 
 
