@@ -8,7 +8,7 @@ suffix array over them finds the equal strings and the first document of each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -214,7 +214,7 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, batch.num_rows, 256):
             rows = batch.slice(k, 256)
             kept, removed, spans = [], [], []
-            for text, copy, ranges in zip(*(column.to_pylist() for column in rows.columns[1:])):
+            for text, copy, ranges in zip(*(column.to_pylist() for column in rows.columns[1:4])):
                 text = text or b""
                 if copy:
                     ranges = [{"start": 0, "stop": len(text)}] if len(text) >= LENGTH else []
@@ -230,8 +230,8 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed.append(len(text) - len(kept[-1]))
                 spans.append([{"start": a, "stop": b} for a, b in merged])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-            yield pa.record_batch([rows.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, kind)],
-                                  ["doc_id", "kept", "n_removed", "spans"])
+            yield pa.record_batch([rows.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, kind), *rows.columns[4:]],
+                                  ["doc_id", "kept", "n_removed", "spans", *rows.schema.names[4:]])
 
 
 @F.arrow_udf(StringType())
@@ -239,30 +239,33 @@ def _whole_characters(kept: pa.Array) -> pa.Array:
     return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Take out every byte covered by a LENGTH-byte string that a document with a smaller id has, too.
 
     ``docs`` has unique doc_id and text. Returns (doc_id, kept, n_removed, spans): the bytes that
     remain, how many went, and the ranges removed. Strings are judged on the input, repeats inside
-    one document stay, and a null text is empty. A text equal to an earlier one goes as a whole, if it
+    one document stay, and a null text is empty. Columns named in ``carry`` follow as ``carried_0``,
+    ``carried_1`` and so on; they ride along with the text, which spares a later join. A text equal to an earlier one goes as a whole, if it
     has LENGTH bytes, without being compared piece by piece.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    along = [f"carried_{k}" for k in range(len(carry))]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *[F.col(c).alias(a) for c, a in zip(carry, along)])
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = (texts.mapInArrow(_list_anchors(4 * parts), "part int, known boolean, doc_ids binary, anchors binary")
+    shared = (texts.select("doc_id", "text").mapInArrow(_list_anchors(4 * parts), "part int, known boolean, doc_ids binary, anchors binary")
               .repartition(parts, "part").mapInArrow(_find_shared, "doc_id long, anchor long")
               .repartition(parts, "doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
-    # Both joins leave every text in place, so they share one shuffle of the texts.
-    spans = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared")
+    # Both joins read the same columns of every document, so they share one shuffle of the texts.
+    spans = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared", *along)
              .mapInArrow(_cut_spans, "anchor long, doc_id long, start long, stop long, body binary")
              .repartition(parts, "anchor").sortWithinPartitions("anchor")
              .mapInArrow(_judge_spans, "doc_id long, start long, stop long"))
     ranges = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
-    return (texts.join(ranges, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "copy", "ranges")
-            .mapInArrow(_apply, "doc_id long, kept binary, n_removed long, spans array<struct<start: long, stop: long>>"))
+    return (texts.join(ranges, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "copy", "ranges", *along)
+            .mapInArrow(_apply, ", ".join(["doc_id long, kept binary, n_removed long, spans array<struct<start: long, stop: long>>",
+                                           *[f"{a} {texts.schema[a].dataType.simpleString()}" for a in along]])))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -271,13 +274,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A range that begins or ends inside a character leaves that character's other bytes behind; they
     are dropped with it. A null text stays null, and other columns stay as they are.
     """
-    done = remove_repeats(docs).filter("n_removed > 0").select("doc_id", F.col("kept").alias("_kept"))
-    joined = docs.join(done, "doc_id", "left")
-    text = F.coalesce(_whole_characters("_kept"), "text")
-    joined = joined.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_kept").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return joined.select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    marked = docs.withColumn("_null_text", F.col("text").isNull())
+    done = remove_repeats(marked, [*others, "_null_text"])
+    text = F.when(~F.col(f"carried_{len(others)}"), _whole_characters("kept"))
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("_text"), **{c: F.col(f"carried_{k}") for k, c in enumerate(others)}}
+    if "n_chars" in columns:
+        size = F.length("_text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, size).otherwise(columns["n_chars"])
+    return done.withColumn("_text", text).select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def passage_removals(spark, base_dir: str) -> DataFrame:
