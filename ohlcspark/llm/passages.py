@@ -9,13 +9,13 @@ suffix array over them finds the equal strings and the first document of each.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from ohlcspark.llm.suffixes import share_prefix, suffix_order
 from ohlcspark.llm.text import Texts, slices
@@ -52,16 +52,21 @@ def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (low[first] >> np.uint64(16)).astype(np.int64), first, np.flatnonzero(stop) + LENGTH
 
 
-def _pack(anchor: np.ndarray) -> bytes:
-    return anchor.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :ANCHOR_BYTES].tobytes()
+def _pack(anchor: np.ndarray, size: int) -> bytes:
+    return anchor.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // ANCHOR_BYTES, 8), np.uint8)
-    wide[:, :ANCHOR_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, ANCHOR_BYTES)
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    wide = np.zeros((len(packed) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(packed, np.uint8).reshape(-1, size)
     return wide.reshape(-1).view("<i8")
 
 
+def _rest_bytes(part_bits: int) -> int:
+    """Bytes for the bits of an anchor that its part does not tell."""
+    return max(1, -(-(8 * ANCHOR_BYTES - part_bits) // 8))
+
+
 def _pack_ids(ids: np.ndarray) -> bytes:
     """Ascending ids as compressed steps, which are mostly small."""
     return pa.compress(np.diff(ids, prepend=0).astype("<i8").tobytes(), codec="zstd", asbytes=True)
@@ -71,15 +76,17 @@ def _unpack_ids(packed: bytes, count: int) -> np.ndarray:
     return np.cumsum(np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd"), "<i8"))
 
 
-def _list_anchors(parts: int):
+def _list_anchors(part_bits: int):
     """Anchors of each batch by part, once each; those of several documents here are known to be shared.
 
-    A text that repeats an earlier one of the batch is left out, for it is removed as a whole.
+    The part is an anchor's low ``part_bits`` bits, so only the others are listed with it. A text
+    that repeats an earlier one of the batch is left out, for it is removed as a whole.
     """
+    parts, rest_bytes = 1 << part_bits, _rest_bytes(part_bits)
     names = ["part", "known", "doc_ids", "anchors"]
 
-    def rows(part: list[int], known: bool, doc: list[np.ndarray], anchor: list[np.ndarray]) -> pa.RecordBatch:
-        packed = [pa.array(map(_pack_ids, doc), pa.binary()), pa.array(map(_pack, anchor), pa.binary())]
+    def rows(part: list[int], known: bool, doc: list[np.ndarray], anchor: list[np.ndarray], size: int) -> pa.RecordBatch:
+        packed = [pa.array(map(_pack_ids, doc), pa.binary()), pa.array([_pack(x, size) for x in anchor], pa.binary())]
         return pa.record_batch([pa.array(part, pa.int32()), pa.array([known] * len(part)), *packed], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,34 +111,39 @@ def _list_anchors(parts: int):
             anchor, owner, new = anchor[other], owner[other], new[other]
             several = ~new | np.r_[~new[1:], False][: len(new)]
             if several.any():
-                yield rows([int(anchor[several][0] % parts)], True, [ids[owner[several]]], [anchor[several]])
+                yield rows([int(anchor[several][0] % parts)], True, [ids[owner[several]]], [anchor[several]], ANCHOR_BYTES)
             anchor, doc = anchor[new], ids[owner[new]]
             part = anchor % parts
             order = np.lexsort((doc, part))
             heads = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0][: len(order)])
             if len(heads):
-                yield rows(part[order][heads].tolist(), False, np.split(doc[order], heads[1:]), np.split(anchor[order], heads[1:]))
+                yield rows(part[order][heads].tolist(), False, np.split(doc[order], heads[1:]), np.split(anchor[order] >> part_bits, heads[1:]), rest_bytes)
 
     return run
 
 
-def _find_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_shared(part_bits: int):
     """(doc_id, anchor) for every anchor that several documents have."""
-    docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        for known, doc_ids, packed in zip(*(column.to_pylist() for column in batch.columns[1:])):
-            anchor = _unpack(packed)
-            doc = _unpack_ids(doc_ids, len(anchor))
-            if known:
-                yield pa.record_batch([pa.array(doc), pa.array(anchor)], ["doc_id", "anchor"])
-            else:
-                docs.append(doc)
-                found.append(anchor)
-    doc, anchor = np.concatenate(docs), np.concatenate(found)
-    order = np.argsort(anchor, kind="stable")
-    same = anchor[order][1:] == anchor[order][:-1]
-    shared = order[(np.r_[False, same] | np.r_[same, False])[: len(order)]]
-    yield pa.record_batch([pa.array(doc[shared]), pa.array(anchor[shared])], ["doc_id", "anchor"])
+    rest_bytes = _rest_bytes(part_bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        docs, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for batch in batches:
+            for part, known, doc_ids, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                anchor = _unpack(packed, ANCHOR_BYTES) if known else _unpack(packed, rest_bytes) << part_bits | part
+                doc = _unpack_ids(doc_ids, len(anchor))
+                if known:
+                    yield pa.record_batch([pa.array(doc), pa.array(anchor)], ["doc_id", "anchor"])
+                else:
+                    docs.append(doc)
+                    found.append(anchor)
+        doc, anchor = np.concatenate(docs), np.concatenate(found)
+        order = np.argsort(anchor, kind="stable")
+        same = anchor[order][1:] == anchor[order][:-1]
+        shared = order[(np.r_[False, same] | np.r_[same, False])[: len(order)]]
+        yield pa.record_batch([pa.array(doc[shared]), pa.array(anchor[shared])], ["doc_id", "anchor"])
+
+    return run
 
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,7 +220,7 @@ def _judge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield judge(pa.Table.from_batches(held))
 
 
-def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apply(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     """Merge each document's ranges and take them out of its bytes."""
     for batch in batches:
         for k in range(0, batch.num_rows, 256):
@@ -228,25 +240,23 @@ def _apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 cuts = [0, *[x for pair in merged for x in pair], len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
                 removed.append(len(text) - len(kept[-1]))
+                if whole_characters and merged:
+                    kept[-1] = kept[-1].decode("utf-8", "ignore").encode()
                 spans.append([{"start": a, "stop": b} for a, b in merged])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.record_batch([rows.column(0), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, kind), *rows.columns[4:]],
                                   ["doc_id", "kept", "n_removed", "spans", *rows.schema.names[4:]])
 
 
-@F.arrow_udf(StringType())
-def _whole_characters(kept: pa.Array) -> pa.Array:
-    return pa.array([None if x is None else x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
-
-
-def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """Take out every byte covered by a LENGTH-byte string that a document with a smaller id has, too.
 
     ``docs`` has unique doc_id and text. Returns (doc_id, kept, n_removed, spans): the bytes that
     remain, how many went, and the ranges removed. Strings are judged on the input, repeats inside
     one document stay, and a null text is empty. Columns named in ``carry`` follow as ``carried_0``,
-    ``carried_1`` and so on; they ride along with the text, which spares a later join. A text equal to an earlier one goes as a whole, if it
-    has LENGTH bytes, without being compared piece by piece.
+    ``carried_1`` and so on; they ride along with the text, which spares a later join. With ``whole_characters``,
+    bytes left over from a character that was cut are dropped from ``kept``. A text equal to an earlier
+    one goes as a whole, if it has LENGTH bytes, without being compared piece by piece.
     """
     along = [f"carried_{k}" for k in range(len(carry))]
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *[F.col(c).alias(a) for c, a in zip(carry, along)])
@@ -254,8 +264,9 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = (texts.select("doc_id", "text").mapInArrow(_list_anchors(4 * parts), "part int, known boolean, doc_ids binary, anchors binary")
-              .repartition(parts, "part").mapInArrow(_find_shared, "doc_id long, anchor long")
+    part_bits = max(8, (4 * parts - 1).bit_length())
+    shared = (texts.select("doc_id", "text").mapInArrow(_list_anchors(part_bits), "part int, known boolean, doc_ids binary, anchors binary")
+              .repartition(parts, "part").mapInArrow(_find_shared(part_bits), "doc_id long, anchor long")
               .repartition(parts, "doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
     # Both joins read the same columns of every document, so they share one shuffle of the texts.
     spans = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared", *along)
@@ -264,7 +275,7 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
              .mapInArrow(_judge_spans, "doc_id long, start long, stop long"))
     ranges = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
     return (texts.join(ranges, "doc_id", "left").join(copies, "doc_id", "left").select("doc_id", "text", "copy", "ranges", *along)
-            .mapInArrow(_apply, ", ".join(["doc_id long, kept binary, n_removed long, spans array<struct<start: long, stop: long>>",
+            .mapInArrow(partial(_apply, whole_characters=whole_characters), ", ".join(["doc_id long, kept binary, n_removed long, spans array<struct<start: long, stop: long>>",
                                            *[f"{a} {texts.schema[a].dataType.simpleString()}" for a in along]])))
 
 
@@ -276,8 +287,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     marked = docs.withColumn("_null_text", F.col("text").isNull())
-    done = remove_repeats(marked, [*others, "_null_text"])
-    text = F.when(~F.col(f"carried_{len(others)}"), _whole_characters("kept"))
+    done = remove_repeats(marked, [*others, "_null_text"], whole_characters=True)
+    text = F.when(~F.col(f"carried_{len(others)}"), F.col("kept").cast("string"))
     columns = {"doc_id": F.col("doc_id"), "text": F.col("_text"), **{c: F.col(f"carried_{k}") for k, c in enumerate(others)}}
     if "n_chars" in columns:
         size = F.length("_text").cast(docs.schema["n_chars"].dataType)
