@@ -9,6 +9,7 @@ ids before it. Blocks are stored as Parquet rows, so Spark reads and writes them
 
 from __future__ import annotations
 
+import math
 import os
 import re
 import uuid
@@ -21,6 +22,7 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -134,7 +136,12 @@ def write_token_table(docs: DataFrame, vocabulary: str, path: str, end_id: int =
             yield block()
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+    # Cuts come from the ids alone; repartitionByRange would read every text once more to find them.
+    cuts = docs.select(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 20 * parts)).first()[0]
+    edges = [-math.inf, *sorted({float(c) for c in cuts or [0]}), math.inf]
+    ranges = Bucketizer(splits=edges, inputCol="_id", outputCol="_part", handleInvalid="keep")
+    placed = ranges.transform(docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)).alias("_id")))
+    (placed.repartitionById(max(parts, len(edges)), F.col("_part").cast("int")).select("doc_id", "text").sortWithinPartitions("doc_id")
      .mapInArrow(run, SCHEMA).write.parquet(path))
 
 
