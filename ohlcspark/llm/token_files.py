@@ -74,18 +74,18 @@ class WordEncoder:
         """Token ids of each text as little-endian 32-bit integers."""
         cut = [[text] if SEPARATORS.search(text) else text.encode().translate(LOWER).decode().split() for text in texts]
         used = set().union(*cut)
-        if len(self.known) + len(used - self.known.keys()) > KEPT_WORDS:
-            self.known = {}
-        new = used - self.known.keys()
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > KEPT_WORDS:
+            self.known, new = {}, used
         stems = {word: stem for word in new if (stem := word.rstrip(punctuation)) != word and stem.isalnum()}
         parts = {part for word, stem in stems.items() for part in (stem, word[len(stem) :])}
-        plain = list((new - stems.keys() | parts) - self.known.keys())
+        plain = list(new.difference(stems).union(parts).difference(self.known))
         for k in range(0, len(plain), 4096):
             self.known.update(zip(plain[k : k + 4096], self._ids(plain[k : k + 4096])))
         self.known.update((word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items())
         out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        for word in [word for word in used | parts if len(word) > KEPT_CHARS]:
-            del self.known[word]
+        for word in [word for word in new | parts if len(word) > KEPT_CHARS]:
+            self.known.pop(word, None)
         return out
 
 
