@@ -114,11 +114,12 @@ class BytePairs:
         """Token ids of each text as little-endian 32-bit integers; special tokens are ordinary text."""
         cut = [self.split(text) for text in texts]
         used = set().union(*cut)
-        if len(self.known) + len(used - self.known.keys()) > KEPT_PIECES:
-            self.known = {}
-        self.known.update(self._encode_pieces(used - self.known.keys()))
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > KEPT_PIECES:
+            self.known, new = {}, used
+        self.known.update(self._encode_pieces(new))
         out = [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
-        for piece in [piece for piece in used if len(piece) > KEPT_CHARS]:
+        for piece in [piece for piece in new if len(piece) > KEPT_CHARS]:
             del self.known[piece]
         return out
 
