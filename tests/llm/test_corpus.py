@@ -187,3 +187,13 @@ def test_empty_tables(spark):
         assert job(none).count() == 0
     assert quality.judge_quality(none, none).count() == 0
     assert packing.pack(packing.byte_lengths(none), "n_tokens").count() == 0
+
+
+def test_token_table_of_no_or_one_document(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    for size in (0, 1):
+        path = str(tmp_path / str(size))
+        token_files.write_token_table(table(spark, [None]).limit(size), vocabulary, path)
+        rows = token_files.read_token_table(spark.read.schema(token_files.SCHEMA).parquet(path), 16).collect()
+        assert [(r.doc_id, r.start, r.n_tokens) for r in rows] == [(0, 0, 1)] * size
