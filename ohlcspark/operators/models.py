@@ -2,11 +2,10 @@
 
 One model is fitted per pair (and fold or policy); the fits are distributed MLlib jobs started
 concurrently from a small thread pool, each reading only its pair's rows of a checkpointed
-table. Presets carry the tree count, depth and step size; early stopping uses MLlib's
-validation set (``validationIndicatorCol``), which stops when the validation loss improves by
-less than ``validationTol`` rather than after a number of rounds without improvement.
-Regression labels near 1.0 (price ratios) are trained in basis points and converted back, so
-the relative tolerance is meaningful.
+written table. Presets carry the tree count, depth and step size; early stopping uses MLlib's
+validation set (``validationIndicatorCol``), which stops at the first tree that lowers the
+validation loss by less than a share of it rather than after a number of rounds without
+improvement. That share shrinks with the step size, as each tree's gain does.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -45,12 +44,14 @@ FEE_PRECISION = Preset(1000, 8, 0.005)
 
 SEED = 42
 VALID = "_is_valid"
-
+# Smallest share of the validation loss that a tree must save, for a step size of 1.
+MIN_GAIN = 0.01
 
 
 def _estimator(preset: Preset, label: str, classifier: bool, weight: str | None, valid: bool):
     common = dict(featuresCol="features", labelCol=label, maxIter=preset.iterations, maxDepth=preset.depth,
-                  stepSize=preset.rate, seed=SEED, featureSubsetStrategy="all")
+                  stepSize=preset.rate, seed=SEED, featureSubsetStrategy="all",
+                  validationTol=MIN_GAIN * preset.rate)
     if weight:
         common["weightCol"] = weight
     if valid:
@@ -71,28 +72,23 @@ def fit(df: DataFrame, features: list[str], label: str, preset: Preset, classifi
     return Pipeline(stages=[asm, est]).fit(data)
 
 
-def probability(model: PipelineModel, df: DataFrame, out: str = "probability_1") -> DataFrame:
-    """Class-1 probability of a fitted classifier for every row of ``df``."""
-    p = model.transform(df)
-    return p.withColumn(out, vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability",
-                                                                    "prediction")
-
-
-def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> DataFrame:
-    p = model.transform(df).drop("features")
-    return p.withColumnRenamed("prediction", out) if out != "prediction" else p
+def score(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
+    """Every row of ``df`` with the probability of class 1, or the value a regression predicts."""
+    scored = model.transform(df)
+    classifier = "probability" in scored.columns
+    value = vector_to_array("probability")[1] if classifier else F.col("prediction")
+    return scored.select(*df.columns, value.alias(out))
 
 
 def n_trees(model: PipelineModel) -> int:
     return int(model.stages[-1].getNumTrees)
 
 
-def importances(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
-    """(feature, importance) scaled to sum to 100; all zero when the model made no split."""
+def importances(model: PipelineModel, features: list[str]) -> dict[str, float]:
+    """Importance of each input, summing to 100; equal shares if the model made no split."""
     v = model.stages[-1].featureImportances.toArray()
     total = float(v.sum())
-    rows = [(f, float(100.0 * x / total) if total > 0 else 0.0) for f, x in zip(features, v)]
-    return spark.createDataFrame(rows, "feature string, importance double")
+    return {f: 100.0 * float(x) / total if total > 0 else 100.0 / len(features) for f, x in zip(features, v)}
 
 
 def run_concurrently(tasks: dict, fn, workers: int = 4) -> dict:

@@ -10,6 +10,7 @@ from ohlcspark.operators import indicators as ind
 from ohlcspark.operators import labels as lab
 from ohlcspark.operators import splits as spl
 from ohlcspark.operators import summary as summ
+from ohlcspark.operators.reversal import parabolic_stop
 from ohlcspark.plans.common import candles, indicator_job, laid_out, output_dir
 from ohlcspark.sources import klines as kl
 from ohlcspark.sources.tables import CANDLE_COLUMNS
@@ -177,6 +178,11 @@ def rolling_mean(spark, base_dir):
     return indicator_job(spark, base_dir, max(MEAN_PERIODS) - 1, add, cols)
 
 
+def psar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parabolic stop-and-reverse with step 0.02 and cap 0.2 of every candle."""
+    return parabolic_stop(candles(spark, base_dir))
+
+
 def cci(spark, base_dir):
     return indicator_job(spark, base_dir, max(CCI_PERIODS) - 1, lambda d, l: ind.add_cci(d, l, CCI_PERIODS),
                          [f"cci_{n}" for n in CCI_PERIODS], inputs=["high", "low", "close"])

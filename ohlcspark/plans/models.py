@@ -1,14 +1,20 @@
 """Model jobs over the pair tables of every USDT pair against the benchmark.
 
-The labelled table is built once for all pairs (align, features, join, split), restricted to
-each pair's 'train' rows, labelled with the next ``close_y`` inside those rows and written to
-the checkpoint folder; every fit then reads its own pair's rows. The list of pairs is the
-market registry's, a small table that the driver may hold.
+The rows of all pairs are built in one job, labelled with the next close inside their split and
+written once; every fit reads its own pair's rows of that table. Fitted models, the rows they
+scored and their summaries are written too, so jobs of one application that need the same models
+share them. A pair without a row to fit or to hold out gets no model.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcspark.functions.numeric import div
@@ -20,396 +26,415 @@ from ohlcspark.operators import selection as sel
 from ohlcspark.operators import splits as spl
 from ohlcspark.operators import summary as summ
 from ohlcspark.plans import pairs
-from ohlcspark.plans.common import BENCHMARK, block_rows, candles, output_dir
+from ohlcspark.plans.common import block_rows, candles, output_dir
 from ohlcspark.sources.tables import table_path
 
-KEYS = ("symbol",)
-NOT_FEATURES = ("symbol", "date", "split", "target", "part", "weight", POS, NROWS)
-FIT_PCT = 80
+QUOTE = "_USDT"
+NOT_FEATURES = ("symbol", "date", "split", "part", "next_close", "target", "weight", "fold", POS, NROWS)
+MODEL_COLUMNS = ("symbol string, fold int, feature_set string, path string, n_features int, n_trees int, "
+                 "importance map<string,double>")
+FEE_RETURN = 0.001
+MIN_ACCURACY = 0.30
+CLASS_1_FACTORS = (0.5, 1.0, 1.1)
+
+
+class Fit(NamedTuple):
+    """One model to fit: its pair, its inputs and, where there are several, its fold and feature set."""
+
+    symbol: str
+    features: list[str]
+    fold: int | None = None
+    feature_set: str | None = None
+
+
+class Fitted(NamedTuple):
+    """Rows that the models scored (everything but their fit rows) and one row for each model."""
+
+    scored: DataFrame
+    models: DataFrame
+
+
+# ---------------------------------------------------------------- shared tables
+
+
+def run_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where jobs of this application keep what they share about the candles as they are now."""
+    files = [spark.read.parquet(table_path(base_dir, t)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+             for t in ("klines", "bench_klines")]
+    state = files[0].unionByName(files[1]).distinct().agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return output_dir(spark, base_dir, f"{spark.sparkContext.applicationId}/{state}/{name}")
 
 
-def usdt_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    mk = spark.read.parquet(table_path(base_dir, "markets"))
-    return mk.filter((F.col("quote_asset") == "USDT") & (F.col("symbol") != BENCHMARK)).select("symbol")
+def stored(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, built and written first if it is not there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        build().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
 
-def _label(kind: str, nxt, close):
-    ratio = div(nxt, close)
-    return {
-        "direction": (nxt > close).cast("int"),
-        "fee": ((ratio - 1) > 0.001).cast("int"),
-        "ratio": ratio,
-        "close": nxt,
-        "bps": 10000 * (ratio - 1),
-    }[kind]
+def pair_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dataset rows of every USDT pair with ``next_close`` inside their split and ``part``.
 
+    The last row of each split has no next close and is left out. ``part`` is 'fit' for the first
+    80% of a pair's 'train' rows and 'holdout' for the others; 'valid' and 'test' rows keep that name.
+    """
 
-def labelled_pairs(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
-    """'train' rows of every USDT pair's dataset with ``target`` and ``part`` ('fit' for the
-    first 80% of labelled rows, else 'holdout'); the last row of each pair has no label and
-    is dropped. Written to the checkpoint folder, since many fits read it."""
-    c = candles(spark, base_dir)
-    spans = pairs.pair_spans(c, pairs=usdt_pairs(spark, base_dir))
-    panel = materialize(pairs.pair_table(c, spans, block=block_rows(spark)).filter(F.col("split") == "train"))
-    lay_df, lay = layout(with_position(panel, KEYS), KEYS, 0, 1, block_rows(spark))
-    lay_df = lay_df.withColumn("target", _label(kind, lead("close_y", lay), F.col("close_y")))
-    out = finish(lay_df, keep_position=True)
-    out = out.withColumn(NROWS, F.col(NROWS) - 1).filter(F.col(POS) < F.col(NROWS))
-    cut = F.floor(F.col(NROWS) * FIT_PCT / 100)
-    return materialize(out.withColumn("part", F.when(F.col(POS) < cut, "fit").otherwise("holdout")))
+    def build() -> DataFrame:
+        c = candles(spark, base_dir)
+        quoted = c.filter(F.col("symbol").endswith(QUOTE)).select("symbol")
+        panel = materialize(pairs.pair_table(c, pairs.pair_spans(c, pairs=quoted), block=block_rows(spark)))
+        keys = ("symbol", "split")
+        laid, lay = layout(with_position(panel, keys), keys, 0, 1, block_rows(spark))
+        rows = finish(laid.withColumn("next_close", lead("close_y", lay)), keep_position=True)
+        rows = rows.filter(F.col(POS) < F.col(NROWS) - 1).withColumn(NROWS, F.col(NROWS) - 1).drop("_cnt")
+        part = F.when(spl.holdout_split_column() == "train", "fit").otherwise("holdout")
+        return rows.withColumn("part", F.when(F.col("split") == "train", part).otherwise(F.col("split")))
+
+    return stored(spark, run_dir(spark, base_dir, "pair_rows"), build)
 
 
 def feature_columns(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c not in NOT_FEATURES]
 
 
-def symbols(df: DataFrame) -> list[str]:
-    """The pairs present, collected to the driver (one short string per pair)."""
-    return sorted(r.symbol for r in df.select("symbol").distinct().collect())
+def rising() -> Column:
+    return (F.col("next_close") > F.col("close_y")).cast("int")
 
 
-def _weights(df: DataFrame, weights) -> DataFrame:
-    """Balanced weights from the fit rows, or a fixed per-class list."""
-    if weights == "balanced":
-        w = prep.balanced_class_weights(df.filter(F.col("part") == "fit"), KEYS).select(*KEYS, "target", "weight")
-        return df.join(F.broadcast(w), [*KEYS, "target"], "left").fillna({"weight": 1.0})
-    if weights:
-        return prep.fixed_class_weights(df, weights)
-    return df
+def beats_fee() -> Column:
+    return (div(F.col("next_close"), F.col("close_y")) - 1 > FEE_RETURN).cast("int")
 
 
-def _fit_pair(df: DataFrame, sym: str, preset, classifier: bool, weight: str | None, feats, label="target"):
-    rows = df.filter(F.col("symbol") == sym)
-    fit_rows, hold = rows.filter(F.col("part") == "fit"), rows.filter(F.col("part") == "holdout")
-    return mdl.fit(fit_rows, feats, label, preset, classifier, weight, valid=hold)
+def return_bps() -> Column:
+    return 10000 * (div(F.col("next_close"), F.col("close_y")) - 1)
 
 
-def model_path(spark: SparkSession, base_dir: str, family: str, sym: str) -> str:
-    return output_dir(spark, base_dir, f"models/{family}/{sym}")
+# ---------------------------------------------------------------- fitting
 
 
-# ---------------------------------------------------------------- direction models
+def pairs_to_fit(rows: DataFrame) -> list[str]:
+    """Pairs with rows to fit and to hold out; one short name for each comes to the driver."""
+    parts = rows.groupBy("symbol").agg(F.count_if(F.col("part") == "fit").alias("f"), F.count_if(F.col("part") == "holdout").alias("h"))
+    return sorted(r.symbol for r in parts.filter("f > 0 and h > 0").collect())
+
+
+def fit_models(spark: SparkSession, folder: str, rows: DataFrame, fits: Callable[[], list[Fit]], preset: mdl.Preset,
+               classifier: bool) -> Fitted:
+    """Fit ``target`` for each entry of ``fits``, save the models and score all rows but the fit ones.
+
+    'holdout' rows stop the boosting where the preset says so. A ``weight`` column is used if there
+    is one. If ``folder`` already holds the finished models, they are read instead.
+    """
+    weight = "weight" if "weight" in rows.columns else None
+
+    def one(number: int, task: Fit) -> tuple:
+        mine = rows.filter(F.col("symbol") == task.symbol)
+        if task.fold is not None:
+            mine = mine.filter(F.col("fold") == task.fold)
+        fit_rows, held = (mine.filter(F.col("part") == part) for part in ("fit", "holdout"))
+        model = mdl.fit(fit_rows, task.features, "target", preset, classifier, weight, valid=held)
+        path = f"{folder}/saved/{number}"
+        model.write().overwrite().save(path)
+        scored = mdl.score(model, mine.filter(F.col("part") != "fit")).select(
+            "symbol", F.lit(task.fold).cast("int").alias("fold"), F.lit(task.feature_set).cast("string").alias("feature_set"),
+            "date", "part", "target", "score")
+        scored.write.mode("overwrite").parquet(f"{folder}/scored/{number}")
+        return (task.symbol, task.fold, task.feature_set, path, len(task.features), mdl.n_trees(model), mdl.importances(model, task.features))
+
+    def build() -> DataFrame:
+        done = mdl.run_concurrently(dict(enumerate(fits())), one)
+        return spark.createDataFrame(list(done.values()), MODEL_COLUMNS)
+
+    models = stored(spark, f"{folder}/models", build)
+    if models.isEmpty():
+        kind = dict(rows.dtypes)["target"]
+        columns = f"symbol string, fold int, feature_set string, date timestamp_ntz, part string, target {kind}, score double"
+        return Fitted(spark.createDataFrame([], columns), models)
+    return Fitted(spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/scored"), models)
+
+
+def weighted(rows: DataFrame, factor: float = 1.0) -> DataFrame:
+    """Balanced class weights of each pair's fit rows, that of class 1 times ``factor``."""
+    w = prep.balanced_class_weights(rows.filter(F.col("part") == "fit")).select("symbol", "target", "weight")
+    known = rows.join(w, ["symbol", "target"], "left")
+    return known.withColumn("weight", F.coalesce("weight", F.lit(1.0)) * F.when(F.col("target") == 1, factor).otherwise(1.0))
 
 
-def direction_models(spark: SparkSession, base_dir: str):
-    """Fit (and save) the weighted direction classifier of every pair; returns the labelled
-    table, the feature list and {symbol: model}."""
-    df = _weights(labelled_pairs(spark, base_dir, "direction"), "balanced")
-    feats = feature_columns(df)
+def direction_models(spark: SparkSession, base_dir: str, factor: float = 1.0) -> Fitted:
+    """The weighted direction classifier of every pair."""
+    rows = pair_rows(spark, base_dir).withColumn("target", rising())
+    return fit_models(spark, run_dir(spark, base_dir, f"direction/{factor}"), weighted(rows, factor),
+                      lambda: [Fit(s, feature_columns(rows)) for s in pairs_to_fit(rows)], mdl.DIRECTION_MAIN, True)
 
-    def one(sym, _):
-        model = _fit_pair(df, sym, mdl.DIRECTION_MAIN, True, "weight", feats)
-        model.write().overwrite().save(model_path(spark, base_dir, "direction", sym))
-        return model
 
-    models = mdl.run_concurrently({s: None for s in symbols(df)}, one)
-    return df, feats, models
+def held_out(fitted: Fitted) -> DataFrame:
+    return fitted.scored.filter(F.col("part") == "holdout")
 
 
-def _scored_holdout(df, models, feats) -> DataFrame:
-    parts = [mdl.probability(models[s], df.filter((F.col("symbol") == s) & (F.col("part") == "holdout")))
-             for s in models]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("probability_1", "score")
+def _sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return pair_rows(spark, base_dir).filter(F.col("split") == "train").groupBy("symbol").agg(
+        F.count_if(F.col("part") == "fit").alias("n_fit"), F.count_if(F.col("part") == "holdout").alias("n_holdout"))
+
+
+# ---------------------------------------------------------------- direction models
 
 
 def score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class-1 probability and predicted class of each held-out row, per pair's direction model."""
-    df, feats, models = direction_models(spark, base_dir)
-    s = _scored_holdout(df, models, feats)
-    return s.select("symbol", "date", F.col("target").cast("int").alias("target"),
-                    F.col("score").alias("probability"), (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return held_out(direction_models(spark, base_dir)).select(
+        "symbol", "date", "target", F.col("score").alias("probability"), (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importance of each input of every pair's direction model, scaled to sum to 100."""
-    _, feats, models = direction_models(spark, base_dir)
-    out = None
-    for s, model in models.items():
-        part = mdl.importances(spark, model, feats).select(F.lit(s).alias("symbol"), "feature", "importance")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return direction_models(spark, base_dir).models.select("symbol", F.explode("importance").alias("feature", "importance"))
 
 
-def top_features(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
-    """The k most important inputs per pair, ties by name."""
-    return m.top_k(feature_importance(spark, base_dir), k)
+def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most important inputs per pair, ties by name."""
+    return m.top_k(feature_importance(spark, base_dir), 20)
 
 
 def save_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save each pair's direction model, reload it and check that it scores identically."""
-    from pyspark.ml import PipelineModel
-
-    df, feats, models = direction_models(spark, base_dir)
-    rows = []
-    for s, model in models.items():
-        path = model_path(spark, base_dir, "direction", s)
-        again = PipelineModel.load(path)
-        hold = df.filter((F.col("symbol") == s) & (F.col("part") == "holdout"))
-        a = mdl.probability(model, hold).select("date", F.col("probability_1").alias("a"))
-        b = mdl.probability(again, hold).select("date", F.col("probability_1").alias("b"))
-        diff = a.join(b, "date").agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
-        rows.append((s, path, mdl.n_trees(model), int(diff.n), bool((diff.d or 0.0) == 0.0)))
-    return spark.createDataFrame(rows, "symbol string, path string, n_trees int, n_rescored bigint, identical boolean")
+    """Reload each pair's saved direction model and count the held-out rows it scores as before."""
+    fitted = direction_models(spark, base_dir)
+    rows = pair_rows(spark, base_dir).filter(F.col("part") == "holdout")
+    folder = run_dir(spark, base_dir, "direction/rescored")
+
+    def again(symbol: str, path: str) -> None:
+        mine = mdl.score(PipelineModel.load(path), rows.filter(F.col("symbol") == symbol), "again")
+        mine.select("symbol", "date", "again").write.mode("overwrite").parquet(f"{folder}/{symbol}")
+
+    known = {r.symbol: r.path for r in fitted.models.select("symbol", "path").collect()}
+    mdl.run_concurrently(known, again)
+    before = held_out(fitted).select("symbol", "date", "score")
+    after = spark.read.schema("symbol string, date timestamp_ntz, again double").option("recursiveFileLookup", True).parquet(folder) if known \
+        else before.withColumnRenamed("score", "again")
+    same = before.join(after, ["symbol", "date"], "left").groupBy("symbol").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("score") == F.col("again")).alias("n_identical"))
+    return fitted.models.select("symbol", "path", "n_trees").join(same, "symbol")
 
 
 def fit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit summary of every pair's weighted direction classifier: trees kept and held-out AUC."""
-    df, feats, models = direction_models(spark, base_dir)
-    s = _scored_holdout(df, models, feats).withColumn("model_id", F.lit("direction"))
-    auc = m.roc_auc(m.score_counts(s.select("model_id", "symbol", "score", F.col("target").cast("int").alias("target"))))
-    trees = spark.createDataFrame([(k, mdl.n_trees(v)) for k, v in models.items()], "symbol string, n_trees int")
-    n = df.groupBy("symbol").agg(F.count_if(F.col("part") == "fit").alias("n_fit"),
-                                 F.count_if(F.col("part") == "holdout").alias("n_holdout"))
-    return n.join(trees, "symbol").join(auc.select("symbol", "auc"), "symbol", "left")
+    """Summary of every pair's weighted direction classifier: rows, trees kept and held-out AUC."""
+    fitted = direction_models(spark, base_dir)
+    auc = m.roc_auc(m.score_counts(held_out(fitted), ("symbol",)), ("symbol",)).select("symbol", "auc")
+    return _sizes(spark, base_dir).join(fitted.models.select("symbol", "n_trees"), "symbol").join(auc, "symbol")
 
 
 def per_symbol_direction_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per pair: weighted direction model, saved; Youden threshold on the held-out rows and the
-    class-1 precision and recall there. Top features and class reports are written beside."""
-    df, feats, models = direction_models(spark, base_dir)
-    s = _scored_holdout(df, models, feats).select(
-        F.lit("direction").alias("model_id"), "symbol", "score", F.col("target").cast("int").alias("target"))
-    counts = m.score_counts(s)
-    auc = m.roc_auc(counts).select("symbol", "auc")
-    yt = m.youden_threshold(counts).select("symbol", "threshold")
-    q = m.apply_threshold(s.join(yt, "symbol", "left").fillna({"threshold": 0.5}), F.col("threshold"))
-    rep = m.classification_report(q)
-    rep.write.mode("overwrite").parquet(output_dir(spark, base_dir, "direction/classification_report"))
-    imp = None
-    for sym, model in models.items():
-        part = mdl.importances(spark, model, feats).select(F.lit(sym).alias("symbol"), "feature", "importance")
-        imp = part if imp is None else imp.unionByName(part)
-    m.top_k(imp, 20).write.mode("overwrite").parquet(output_dir(spark, base_dir, "direction/top_features"))
-    c1 = rep.filter(F.col("label") == "1").select("symbol", F.col("precision").alias("precision_1"),
-                                                   F.col("recall").alias("recall_1"))
-    n = df.groupBy("symbol").agg(F.count_if(F.col("part") == "fit").alias("n_fit"),
-                                 F.count_if(F.col("part") == "holdout").alias("n_holdout"))
-    return (n.join(auc, "symbol", "left").join(q.select("symbol", "threshold").distinct(), "symbol", "left")
-            .join(c1, "symbol", "left")
+    """Per pair: saved direction model, its Youden threshold, and class-1 precision and recall there.
+
+    The class report and the top features of each pair are written beside the models.
+    """
+    one = ("symbol",)
+    scored = held_out(direction_models(spark, base_dir))
+    counts = m.score_counts(scored, one)
+    best = m.youden_threshold(counts, one).select("symbol", "threshold")
+    known = m.roc_auc(counts, one).select("symbol", "auc").join(best, "symbol", "left").fillna({"threshold": 0.5})
+    report = stored(spark, run_dir(spark, base_dir, "direction/report"), lambda: m.classification_report(
+        m.apply_threshold(scored.join(known.select("symbol", "threshold"), "symbol"), F.col("threshold")), one))
+    stored(spark, run_dir(spark, base_dir, "direction/top_features"), lambda: top_features(spark, base_dir))
+    rises = report.filter("label = '1'").select("symbol", F.col("precision").alias("precision_1"), F.col("recall").alias("recall_1"))
+    return (_sizes(spark, base_dir).join(known, "symbol", "left").join(rises, "symbol", "left")
             .select("symbol", "n_fit", "n_holdout", "auc", "threshold", "precision_1", "recall_1"))
 
 
 def direction_classifier_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Unweighted direction classifier per pair at threshold 0.5: report, accuracy, share up."""
-    df = labelled_pairs(spark, base_dir, "direction")
-    feats = feature_columns(df)
-    models = mdl.run_concurrently({s: None for s in symbols(df)},
-                                  lambda s, _: _fit_pair(df, s, mdl.DIRECTION_PLAIN, True, None, feats))
-    s = _scored_holdout(df, models, feats).select(
-        F.lit("plain").alias("model_id"), "symbol", "score", F.col("target").cast("int").alias("target"))
-    q = m.apply_threshold(s, 0.5)
-    rep = m.classification_report(q)
-    acc = q.groupBy("symbol").agg(F.avg((F.col("signal") == F.col("target")).cast("double")).alias("accuracy"),
-                                  F.avg(F.col("signal").cast("double")).alias("share_up"))
-    return rep.join(acc, "symbol").select("symbol", "label", "precision", "recall", "f1", "support",
-                                          "accuracy", "share_up")
-
-
+    """Unweighted direction classifier per pair at threshold 0.5: report, accuracy, share of rises."""
+    rows = pair_rows(spark, base_dir).withColumn("target", rising())
+    fitted = fit_models(spark, run_dir(spark, base_dir, "direction/unweighted"), rows,
+                        lambda: [Fit(s, feature_columns(rows)) for s in pairs_to_fit(rows)], mdl.DIRECTION_PLAIN, True)
+    marked = m.apply_threshold(held_out(fitted), 0.5)
+    share = m.accuracy(marked, ("symbol",)).drop("n").join(
+        marked.groupBy("symbol").agg(F.avg("signal").alias("share_up")), "symbol")
+    return m.classification_report(marked, ("symbol",)).join(share, "symbol")
+
+
+def choose_factor(scored: DataFrame) -> DataFrame:
+    """Class weighting of each pair that catches most rises at acceptable accuracy.
+
+    ``scored`` has symbol, factor, part, target and score. Thresholds come from 'holdout' rows and
+    the choice from 'valid' rows; 'test' rows play no part. Returns symbol, factor and threshold.
+    """
+    keys = ("symbol", "factor")
+    best = m.youden_threshold(m.score_counts(scored.filter("part = 'holdout'"), keys), keys).select(*keys, "threshold")
+    marks = scored.select(*keys).distinct().join(best, list(keys), "left").fillna({"threshold": 0.5})
+    valid = m.apply_threshold(scored.filter("part = 'valid'").join(marks, list(keys)), F.col("threshold"))
+    hits = F.count_if((F.col("signal") == 1) & (F.col("target") == 1))
+    rated = valid.groupBy(*keys).agg(F.avg((F.col("signal") == F.col("target")).cast("double")).alias("accuracy"), hits.alias("caught"))
+    good = F.coalesce(F.col("accuracy") >= MIN_ACCURACY, F.lit(False))
+    order = F.struct(good, F.when(good, F.col("caught").cast("double")).otherwise(F.col("accuracy")), -F.col("factor"))
+    chosen = marks.join(rated, list(keys), "left").groupBy("symbol").agg(F.max_by(F.struct("factor", "threshold"), order).alias("c"))
+    return chosen.select("symbol", "c.factor", "c.threshold")
+
+
+def final_direction_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pair, the chosen class weighting, reported on test rows that nothing else has used."""
+    families = {f: direction_models(spark, base_dir, f) for f in CLASS_1_FACTORS}
+    scored = reduce(DataFrame.unionByName, [x.scored.withColumn("factor", F.lit(f)) for f, x in families.items()])
+    chosen = stored(spark, run_dir(spark, base_dir, "direction/final/choice"), lambda: choose_factor(scored))
+    paths = reduce(DataFrame.unionByName, [x.models.select("symbol", "path", F.lit(f).alias("factor")) for f, x in families.items()])
+    folder = run_dir(spark, base_dir, "direction/final/saved")
+    mdl.run_concurrently({r.symbol: r.path for r in paths.join(chosen, ["symbol", "factor"]).collect()},
+                         lambda symbol, path: PipelineModel.load(path).write().overwrite().save(f"{folder}/{symbol}"))
+    mine = m.apply_threshold(scored.join(chosen, ["symbol", "factor"]), F.col("threshold"))
+    report = m.classification_report(mine.filter("part = 'test'"), ("symbol",))
+    rates = {f"{rate}_{c}": F.max(F.when(F.col("label") == c, F.col(rate))) for c in "01" for rate in ("precision", "recall")}
+    n = mine.groupBy("symbol").agg(F.count_if(F.col("part") == "valid").alias("n_valid"), F.count_if(F.col("part") == "test").alias("n_test"))
+    return (chosen.join(n, "symbol").join(report.groupBy("symbol").agg(*[v.alias(k) for k, v in rates.items()]), "symbol", "left")
+            .fillna(0.0, list(rates)).select("symbol", "factor", "threshold", "n_valid", "n_test", *rates))
+
+
+# Preset, weights of classes 0 and 1 (balanced if None) and threshold rule of each policy.
 FEE_POLICIES = {
-    "balanced": (mdl.FEE_BALANCED, "balanced", "youden"),
+    "balanced": (mdl.FEE_BALANCED, None, "youden"),
     "fixed": (mdl.FEE_FIXED, (1.0, 0.75), 0.7),
     "f05": (mdl.FEE_F05, (1.0, 0.5), "fbeta"),
     "precision": (mdl.FEE_PRECISION, (1.0, 0.3), "precision"),
 }
+FEE_GRIDS = {"fbeta": m.grid(10, 95), "precision": m.grid(30, 90)}
 
 
 def fee_aware_signal_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fee-aware buy-signal classifiers per pair under four weight and threshold policies."""
-    base = labelled_pairs(spark, base_dir, "fee")
-    feats = feature_columns(base)
-    syms = symbols(base)
-    out = None
+    one = ("symbol",)
+    base = pair_rows(spark, base_dir).withColumn("target", beats_fee())
+    out = []
     for policy, (preset, weights, rule) in FEE_POLICIES.items():
-        df = _weights(base, weights)
-
-        def one(sym, _, df=df, preset=preset, policy=policy):
-            model = _fit_pair(df, sym, preset, True, "weight", feats)
-            model.write().overwrite().save(model_path(spark, base_dir, f"fee/{policy}", sym))
-            return model
-
-        models = mdl.run_concurrently({s: None for s in syms}, one)
-        s = _scored_holdout(df, models, feats).select(
-            F.lit(policy).alias("model_id"), "symbol", "score", F.col("target").cast("int").alias("target"))
-        groups = s.select("model_id", "symbol").distinct()
+        rows = prep.fixed_class_weights(base, weights) if weights else weighted(base)
+        scored = held_out(fit_models(spark, run_dir(spark, base_dir, f"fee/{policy}"), rows,
+                                     lambda: [Fit(s, feature_columns(base)) for s in pairs_to_fit(base)], preset, True))
+        groups = scored.select("symbol").distinct()
         if rule == "youden":
-            th = groups.join(m.youden_threshold(m.score_counts(s)).select("model_id", "symbol", "threshold"),
-                             ["model_id", "symbol"], "left").fillna({"threshold": 0.5})
-        elif rule == "fbeta":
-            th = m.best_threshold(m.threshold_sweep(s, m.grid(10, 95)), groups, "fbeta").select(
-                "model_id", "symbol", "threshold")
-        elif rule == "precision":
-            th = m.best_threshold(m.threshold_sweep(s, m.grid(30, 90)), groups, "precision").select(
-                "model_id", "symbol", "threshold")
+            best = groups.join(m.youden_threshold(m.score_counts(scored, one), one).select("symbol", "threshold"), "symbol", "left")
+        elif rule in FEE_GRIDS:
+            best = m.best_threshold(m.threshold_sweep(scored, FEE_GRIDS[rule], keys=one), groups, rule, one).select("symbol", "threshold")
         else:
-            th = groups.withColumn("threshold", F.lit(float(rule)))
-        q = m.apply_threshold(s.join(th, ["model_id", "symbol"]), F.col("threshold"))
-        sq = m.signal_quality(q).join(th, ["model_id", "symbol"]).select(
-            "symbol", F.col("model_id").alias("policy"), "threshold", "tp", "fp", "false_signal_pct", "caught_pct")
-        out = sq if out is None else out.unionByName(sq)
-    return out
+            best = groups.withColumn("threshold", F.lit(rule))
+        best = best.fillna({"threshold": 0.5})
+        quality = m.signal_quality(m.apply_threshold(scored.join(best, "symbol"), F.col("threshold")), one)
+        out.append(quality.join(best, "symbol").select(
+            "symbol", F.lit(policy).alias("policy"), "threshold", "tp", "fp", "false_signal_pct", "caught_pct"))
+    return reduce(DataFrame.unionByName, out)
 
 
 # ---------------------------------------------------------------- regressions
 
 
-def _folds(df: DataFrame) -> DataFrame:
-    return spl.walk_forward_folds(df)
-
-
-def _walk_forward(spark, base_dir, kind: str, feature_sets=None):
-    """Per pair and fold: fit on the fold's training rows with early stopping on its validation
-    rows, predict those rows. Returns the folds table and {(symbol, fold, set): predictions}."""
-    df = labelled_pairs(spark, base_dir, kind)
-    feats = feature_columns(df)
-    folds = materialize(_folds(df))
-    label = "_label"
-    to_label = (lambda t: 10000 * (t - 1)) if kind == "ratio" else (lambda t: t)
-    from_label = (lambda p: 1 + p / 10000) if kind == "ratio" else (lambda p: p)
-    folds = folds.withColumn(label, to_label(F.col("target")))
-    sets = feature_sets(df, feats) if feature_sets else {"all": {s: feats for s in symbols(df)}}
-    tasks = {}
-    for name, per_sym in sets.items():
-        for sym, cols in per_sym.items():
-            for f in range(3):
-                tasks[(sym, f, name)] = cols
-
-    def one(key, cols):
-        sym, f, _ = key
-        rows = folds.filter((F.col("symbol") == sym) & (F.col("fold") == f))
-        tr, va = rows.filter(F.col("role") == "train"), rows.filter(F.col("role") == "valid")
-        if not cols:
-            return None
-        model = mdl.fit(tr, cols, label, mdl.REGRESSION_BASE, False, valid=va)
-        return mdl.predict(model, va, "_pred").select("symbol", "fold", "date", "target",
-                                                       from_label(F.col("_pred")).alias("pred"))
-
-    preds = mdl.run_concurrently(tasks, one)
-    return folds, preds, sets
-
-
-def _union(frames):
-    frames = [f for f in frames if f is not None]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _wf_report(folds: DataFrame, preds: dict, baseline_err) -> DataFrame:
-    p = _union([v for (s, f, n), v in preds.items() if n == "all"])
-    rmse = p.groupBy("symbol", "fold").agg(F.sqrt(F.avg(F.pow(F.col("target") - F.col("pred"), 2))).alias("rmse"))
-    v = F.floor(F.col(NROWS) / 7)
-    first = F.col(POS) == (F.col("fold") + 4) * v
-    base = folds.groupBy("symbol", "fold").agg(
-        F.count_if(F.col("role") == "train").alias("n_train"), F.count_if(F.col("role") == "valid").alias("n_valid"),
-        F.sqrt(F.avg(F.when((F.col("role") == "valid") & ~first, F.pow(baseline_err, 2)))).alias("baseline_rmse"))
-    return base.join(rmse, ["symbol", "fold"], "left").select(
-        "symbol", F.col("fold").cast("int").alias("fold"), "n_train", "n_valid", "rmse", "baseline_rmse")
+def _rmse(error: Column) -> Column:
+    return F.sqrt(F.avg(error * error))
+
+
+def fold_rows(rows: DataFrame) -> DataFrame:
+    """Walk-forward folds of the 'train' rows; ``part`` tells a fold's fit rows from its held-out ones."""
+    folds = spl.walk_forward_folds(rows.filter(F.col("split") == "train"))
+    return folds.withColumn("part", F.when(F.col("role") == "train", "fit").otherwise("holdout")).drop("role")
+
+
+def fold_baseline(folds: DataFrame, error: Column) -> DataFrame:
+    """Rows of each fold and the error of a rule without a model, a fold's first held-out row skipped."""
+    held = F.col("part") == "holdout"
+    first = F.col(POS) == (F.col("fold") + 4) * F.floor(F.col(NROWS) / 7)
+    return folds.groupBy("symbol", "fold").agg(
+        F.count_if(~held).alias("n_train"), F.count_if(held).alias("n_valid"), _rmse(F.when(held & ~first, error)).alias("baseline_rmse"))
+
+
+def _fold_models(spark: SparkSession, base_dir: str, name: str, folds: DataFrame, sets: Callable[[list[str]], dict]) -> Fitted:
+    """One regression for each pair, fold and feature set; ``sets`` gives {set: {pair: features}}."""
+
+    def fits() -> list[Fit]:
+        symbols = pairs_to_fit(folds)
+        return [Fit(s, features, fold, kind) for kind, of in sets(symbols).items() for s, features in of.items() for fold in range(3)]
+
+    return fit_models(spark, run_dir(spark, base_dir, name), folds, fits, mdl.REGRESSION_BASE, False)
+
+
+def _walk_forward(spark: SparkSession, base_dir: str, name: str, target: Column, naive: Column, unit: float) -> DataFrame:
+    folds = fold_rows(pair_rows(spark, base_dir)).withColumn("target", target)
+    features = feature_columns(folds)
+    fitted = _fold_models(spark, base_dir, name, folds, lambda symbols: {"all": {s: features for s in symbols}})
+    error = fitted.scored.groupBy("symbol", "fold").agg((_rmse(F.col("target") - F.col("score")) / unit).alias("rmse"))
+    out = fold_baseline(folds, naive).join(error, ["symbol", "fold"]).withColumn("baseline_rmse", F.col("baseline_rmse") / unit)
+    stored(spark, run_dir(spark, base_dir, f"{name}/mean_fold_error"), lambda: out.groupBy("symbol").agg(F.avg("rmse").alias("mean_rmse")))
+    return out.select("symbol", "fold", "n_train", "n_valid", "rmse", "baseline_rmse")
 
 
 def walk_forward_ratio_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Walk-forward regression of the next-close ratio per pair, beside predicting 1.0."""
-    folds, preds, _ = _walk_forward(spark, base_dir, "ratio")
-    out = _wf_report(folds, preds, F.col("target") - 1.0)
-    out.groupBy("symbol").agg(F.avg("rmse").alias("mean_rmse")).write.mode("overwrite").parquet(
-        output_dir(spark, base_dir, "walk_forward_ratio/mean_fold_error"))
-    return out
+    """Walk-forward regression of the next-close ratio per pair, beside predicting 1.0.
+
+    Models learn the return in basis points; errors are those of the ratio.
+    """
+    return _walk_forward(spark, base_dir, "walk_forward/ratio", return_bps(), return_bps(), 10000.0)
 
 
 def walk_forward_close_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Walk-forward regression of the next close per pair, beside the previous-price baseline."""
-    folds, preds, _ = _walk_forward(spark, base_dir, "close")
-    out = _wf_report(folds, preds, F.col("target") - F.col("close_y"))
-    out.groupBy("symbol").agg(F.avg("rmse").alias("mean_rmse")).write.mode("overwrite").parquet(
-        output_dir(spark, base_dir, "walk_forward_close/mean_fold_error"))
-    return out
+    """Walk-forward regression of the next close per pair, beside repeating the latest close."""
+    return _walk_forward(spark, base_dir, "walk_forward/close", F.col("next_close"), F.col("next_close") - F.col("close_y"), 1.0)
 
 
 def fit_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit summary of the walk-forward ratio regressors: trees kept and validation RMSE per fold."""
-    return walk_forward_ratio_regression(spark, base_dir)
+    """Trees kept and held-out error, as a ratio, of each pair's and fold's return regression."""
+    errors = walk_forward_ratio_regression(spark, base_dir)
+    models = spark.read.parquet(f"{run_dir(spark, base_dir, 'walk_forward/ratio')}/models")
+    return errors.select("symbol", "fold", "n_train", "n_valid", "rmse").join(models.select("symbol", "fold", "n_trees"), ["symbol", "fold"])
 
 
 def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Walk-forward ratio error with all features, the decorrelated subset and close_y alone,
-    beside the unchanged-price baseline; pruning is fitted on each pair's fit rows."""
-    def sets(df, feats):
-        fit_rows = df.filter(F.col("part") == "fit")
-        corr = sel.correlation_matrix(fit_rows.select("symbol", *feats), feats)
-        nodes = corr.select("symbol").distinct().withColumn("feature", F.explode(F.array(*[F.lit(f) for f in feats])))
-        comp = sel.components(nodes, sel.correlated_pairs(corr))
-        kept = comp.filter("kept").groupBy("symbol").agg(F.collect_list("feature").alias("f")).collect()
-        syms = symbols(df)
-        dec = {r.symbol: sorted(r.f) for r in kept}
-        return {"all": {s: feats for s in syms}, "decorrelated": {s: dec.get(s, feats) for s in syms},
-                "close_only": {s: ["close_y"] for s in syms}}
-
-    folds, preds, fs = _walk_forward(spark, base_dir, "ratio", sets)
-    rows = []
-    for (sym, f, name), p in preds.items():
-        r = p.agg(F.sqrt(F.avg(F.pow(F.col("target") - F.col("pred"), 2))).alias("rmse")).first()
-        rows.append((sym, name, f, len(fs[name][sym]), r.rmse))
-    v = F.floor(F.col(NROWS) / 7)
-    first = F.col(POS) == (F.col("fold") + 4) * v
-    base = folds.filter((F.col("role") == "valid") & ~first).groupBy("symbol", "fold").agg(
-        F.sqrt(F.avg(F.pow(F.col("target") - 1.0, 2))).alias("rmse")).select(
-        "symbol", F.lit("baseline").alias("feature_set"), F.col("fold").cast("int").alias("fold"),
-        F.lit(0).alias("n_features"), "rmse")
-    models = spark.createDataFrame(rows, "symbol string, feature_set string, fold int, n_features int, rmse double")
-    return models.unionByName(base)
+    """Walk-forward ratio error with all features, those left after pruning correlated ones, and the
+    traded close alone, beside the unchanged price. Pruning looks at 'train' rows only."""
+    rows = pair_rows(spark, base_dir).filter(F.col("split") == "train")
+    folds = fold_rows(rows).withColumn("target", return_bps())
+    features = feature_columns(rows)
+
+    def sets(symbols: list[str]) -> dict:
+        corr = materialize(sel.correlation_matrix(rows, features))
+        nodes = corr.select("symbol").distinct().withColumn("feature", F.explode(F.lit(features)))
+        kept = sel.components(nodes, sel.correlated_pairs(corr)).filter("kept").groupBy("symbol").agg(F.sort_array(F.collect_list("feature")).alias("f"))
+        pruned = {r.symbol: r.f for r in kept.collect()}
+        return {"all": {s: features for s in symbols}, "decorrelated": {s: pruned[s] for s in symbols}, "close_only": {s: ["close_y"] for s in symbols}}
+
+    fitted = _fold_models(spark, base_dir, "walk_forward/sets", folds, sets)
+    error = fitted.scored.groupBy("symbol", "feature_set", "fold").agg((_rmse(F.col("target") - F.col("score")) / 10000).alias("rmse"))
+    sizes = fitted.models.select("symbol", "feature_set", "fold", "n_features")
+    naive = fold_baseline(folds, F.col("target")).select(
+        "symbol", F.lit("baseline").alias("feature_set"), "fold", F.lit(0).alias("n_features"), (F.col("baseline_rmse") / 10000).alias("rmse"))
+    return sizes.join(error, ["symbol", "feature_set", "fold"]).unionByName(naive)
 
 
 def holdout_return_regression(spark: SparkSession, base_dir: str, bins: int = 500) -> DataFrame:
-    """Holdout regression of the next-close ratio per pair; histograms of predicted and actual
-    returns in bps on the held-out rows, with the ratio RMSE."""
-    df = labelled_pairs(spark, base_dir, "ratio").withColumn("_label", 10000 * (F.col("target") - 1))
-    feats = [c for c in feature_columns(df) if c != "_label"]
-
-    def one(sym, _):
-        rows = df.filter(F.col("symbol") == sym)
-        model = mdl.fit(rows.filter(F.col("part") == "fit"), feats, "_label", mdl.REGRESSION_HOLDOUT, False)
-        return mdl.predict(model, rows.filter(F.col("part") == "holdout"), "_pred")
-
-    p = _union(list(mdl.run_concurrently({s: None for s in symbols(df)}, one).values()))
-    p = p.select("symbol", (10000 * (F.col("target") - 1)).alias("actual"), F.col("_pred").alias("predicted"),
-                 F.col("target"), (1 + F.col("_pred") / 10000).alias("ratio_pred"))
-    rmse = p.groupBy("symbol").agg(F.sqrt(F.avg(F.pow(F.col("target") - F.col("ratio_pred"), 2))).alias("rmse"))
-    hist = None
-    for series in ("actual", "predicted"):
-        h = summ.histogram(p.select("symbol", F.col(series).alias("v")), "v", bins, ("symbol",)).withColumn(
-            "series", F.lit(series))
-        hist = h if hist is None else hist.unionByName(h)
-    return hist.join(rmse, "symbol").select("symbol", "series", "bin", "lower", "upper",
-                                            F.col("n").cast("long").alias("n"), "rmse")
+    """Histograms of predicted and actual returns on the held-out rows, with the error of the ratio."""
+    rows = pair_rows(spark, base_dir).filter(F.col("split") == "train").withColumn("target", return_bps())
+    fitted = fit_models(spark, run_dir(spark, base_dir, "holdout_return"), rows,
+                        lambda: [Fit(s, feature_columns(rows)) for s in pairs_to_fit(rows)], mdl.REGRESSION_HOLDOUT, False)
+    series = F.explode(F.create_map(F.lit("actual"), F.col("target"), F.lit("predicted"), F.col("score"))).alias("series", "bps")
+    error = fitted.scored.groupBy("symbol").agg((_rmse(F.col("target") - F.col("score")) / 10000).alias("rmse"))
+    counted = summ.histogram(fitted.scored.select("symbol", series), "bps", bins, ("symbol", "series"))
+    return counted.join(error, "symbol").select("symbol", "series", "bin", "lower", "upper", "n", "rmse")
 
 
 def sequence_return_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Min-max scale features and bps target on the first 80% of samples, form length-1
-    windows (label one row past the window), fit, predict the rest and unscale."""
-    df = labelled_pairs(spark, base_dir, "bps")
-    feats = feature_columns(df)
-    # Samples: x = features of row i, y = target of row i + 1 (so N - 1 samples per pair).
-    lay_df, lay = layout(df.drop(NROWS, POS).transform(lambda d: with_position(d, KEYS)), KEYS, 0, 1, block_rows(spark))
-    s = finish(lay_df.withColumn("y", lead("target", lay)), keep_position=True).filter(F.col("y").isNotNull())
-    s = s.withColumn(NROWS, F.col(NROWS) - 1)
-    cut = F.floor(F.col(NROWS) * FIT_PCT / 100)
-    s = s.withColumn("split", F.when(F.col(POS) < cut, "train").otherwise("test"))
-    s = prep.minmax_scale(s, [*feats, "y"], KEYS)
-    scaled = [f"{c}_scaled" for c in feats]
-    s = materialize(s)
-
-    def one(sym, _):
-        rows = s.filter(F.col("symbol") == sym)
-        model = mdl.fit(rows.filter(F.col("split") == "train"), scaled, "y_scaled", mdl.REGRESSION_HOLDOUT, False)
-        return mdl.predict(model, rows.filter(F.col("split") == "test"), "_pred")
-
-    p = _union(list(mdl.run_concurrently({x: None for x in symbols(s)}, one).values()))
-    p = p.withColumn("pred", prep.minmax_inverse(F.col("_pred"), "y"))
-    err = p.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_test"),
-                                  F.sqrt(F.avg(F.pow(F.col("y") - F.col("pred"), 2))).alias("rmse"),
-                                  F.avg((F.col("pred") > 0).cast("double")).alias("share_positive"))
-    n_train = s.filter(F.col("split") == "train").groupBy("symbol").agg(F.count(F.lit(1)).alias("n_train"))
-    return n_train.join(err, "symbol").select("symbol", "n_train", "n_test", "rmse", "share_positive")
+    """Next-return regression on scaled samples, each labelled with the return one row past its window.
+
+    Scaling bounds come from the first 80% of a pair's samples; predictions are unscaled again.
+    """
+    block = block_rows(spark)
+    rows = pair_rows(spark, base_dir).filter(F.col("split") == "train").withColumn("bps", return_bps())
+    features = [c for c in feature_columns(rows) if c != "bps"]
+    laid, lay = layout(rows, ("symbol",), 0, 1, block)
+    samples = finish(laid.withColumn("y", lead("bps", lay)), keep_position=True).filter(F.col(POS) < F.col(NROWS) - 1)
+    samples = samples.withColumn(NROWS, F.col(NROWS) - 1).withColumn("split", spl.holdout_split_column())
+    scaled = prep.minmax_scale(samples, [*features, "y"])
+    scaled = stored(spark, run_dir(spark, base_dir, "sequence/samples"), lambda: scaled.select(
+        "symbol", "date", "y", "_lo_y", "_hi_y", *[f"{c}_scaled" for c in features], F.col("y_scaled").alias("target"),
+        F.when(F.col("split") == "train", "fit").otherwise("holdout").alias("part")))
+    inputs = [f"{c}_scaled" for c in features]
+    fitted = fit_models(spark, run_dir(spark, base_dir, "sequence/fitted"), scaled,
+                        lambda: [Fit(s, inputs) for s in pairs_to_fit(scaled)], mdl.REGRESSION_HOLDOUT, False)
+    tested = fitted.scored.select("symbol", "date", "score").join(scaled.select("symbol", "date", "y", "_lo_y", "_hi_y"), ["symbol", "date"])
+    tested = tested.withColumn("found", prep.minmax_inverse(F.col("score"), "y"))
+    error = tested.groupBy("symbol").agg(F.count("*").alias("n_test"), _rmse(F.col("y") - F.col("found")).alias("rmse"),
+                                         F.avg((F.col("found") > 0).cast("double")).alias("share_positive"))
+    return scaled.groupBy("symbol").agg(F.count_if(F.col("part") == "fit").alias("n_train")).join(error, "symbol")
