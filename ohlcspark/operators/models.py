@@ -13,11 +13,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +93,16 @@ def importances(model: PipelineModel, features: list[str]) -> dict[str, float]:
     return {f: 100.0 * float(x) / total if total > 0 else 100.0 / len(features) for f, x in zip(features, v)}
 
 
+def correlated(df: DataFrame, features: list[str], threshold: float) -> list[tuple[str, str]]:
+    """Pairs of features whose Pearson correlation over ``df`` exceeds ``threshold``.
+
+    One matrix as wide as the feature list comes to the driver, whatever the number of rows.
+    """
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(df).select("features")
+    matrix = Correlation.corr(vectors, "features").first()[0].toArray()
+    return [(features[i], features[j]) for i, j in np.argwhere(np.triu(matrix > threshold, 1))]
+
+
 def run_concurrently(tasks: dict, fn, workers: int = 4) -> dict:
     """Run ``fn(key, arg)`` for every item, a few at a time; each call starts its own Spark jobs."""
     with ThreadPoolExecutor(max_workers=workers) as pool:

@@ -35,6 +35,7 @@ MODEL_COLUMNS = ("symbol string, fold int, feature_set string, path string, n_fe
                  "importance map<string,double>")
 FEE_RETURN = 0.001
 MIN_ACCURACY = 0.30
+MAX_CORRELATION = 0.99
 CLASS_1_FACTORS = (0.5, 1.0, 1.1)
 
 
@@ -390,9 +391,10 @@ def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     features = feature_columns(rows)
 
     def sets(symbols: list[str]) -> dict:
-        corr = materialize(sel.correlation_matrix(rows, features))
-        nodes = corr.select("symbol").distinct().withColumn("feature", F.explode(F.lit(features)))
-        kept = sel.components(nodes, sel.correlated_pairs(corr)).filter("kept").groupBy("symbol").agg(F.sort_array(F.collect_list("feature")).alias("f"))
+        linked = mdl.run_concurrently(dict.fromkeys(symbols), lambda s, _: mdl.correlated(rows.filter(F.col("symbol") == s), features, MAX_CORRELATION))
+        edges = spark.createDataFrame([(s, a, b) for s, found in linked.items() for a, b in found], "symbol string, feature_a string, feature_b string")
+        nodes = spark.createDataFrame([(s, f) for s in symbols for f in features], "symbol string, feature string")
+        kept = sel.components(nodes, edges).filter("kept").groupBy("symbol").agg(F.sort_array(F.collect_list("feature")).alias("f"))
         pruned = {r.symbol: r.f for r in kept.collect()}
         return {"all": {s: features for s in symbols}, "decorrelated": {s: pruned[s] for s in symbols}, "close_only": {s: ["close_y"] for s in symbols}}
 
