@@ -3,7 +3,8 @@
 Any 50-byte string found in two documents has the same smallest 24-byte gram in both, its anchor.
 Anchors that occur in one place only rule out most of the text by counting. Around the others, each
 document's strings are cut out as short spans, spans with the same anchor meet in one task, and a
-suffix array over them finds the equal strings and the first document of each.
+suffix array over them finds the equal strings and the first document of each. An anchor that very
+many documents have would fill a task, so its strings are dealt out one by one, by their own hash.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ LENGTH = 50
 GRAM = 24
 ANCHOR_BYTES = 6
 BLOCK_BYTES = 1 << 20
+COMMON_DOCS = 10_000
+COMMON_IN_BATCH = 4
+STRING_ROWS = 1 << 16
 FAR = np.uint64(2**64 - 1)
 
 
@@ -146,8 +150,62 @@ def _find_shared(part_bits: int):
     return run
 
 
+def _count_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(anchor, docs) for anchors that at least COMMON_IN_BATCH documents of one batch have."""
+    for batch in batches:
+        for packed in batch.column(3).filter(batch.column(1)).to_pylist():
+            anchor, docs = np.unique(_unpack(packed, ANCHOR_BYTES), return_counts=True)
+            many = docs >= COMMON_IN_BATCH
+            yield pa.record_batch([pa.array(anchor[many]), pa.array(docs[many])], ["anchor", "docs"])
+
+
+def _repeats_earlier(body: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Marks each hash that a smaller doc has, too."""
+    order = np.lexsort((doc, body))
+    same = np.r_[False, body[order][1:] == body[order][:-1]] if len(body) else np.zeros(0, bool)
+    lead = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
+    marked = np.zeros(len(order), bool)
+    marked[order] = doc[order] > doc[lead]
+    return marked
+
+
+def _span_rows(key: np.ndarray, doc: np.ndarray, start: np.ndarray, stop: np.ndarray, bodies: list[bytes | None]) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(key), pa.array(doc), pa.array(start), pa.array(stop), pa.array(bodies, pa.binary())],
+                           ["anchor", "doc_id", "start", "stop", "body"])
+
+
+def _cut_strings(texts: Texts, ids: np.ndarray, start: np.ndarray, stop: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each string of the given spans as a span of its own, keyed by its hash.
+
+    Strings that an earlier document here has are settled, in runs. Others go out once for each
+    document: copies that touch become one row, whose range is covered if the string is a repeat.
+    """
+    count = stop - start - LENGTH + 1
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    owner = np.searchsorted(texts.offsets, at, side="right") - 1
+    body = texts.hashes(at, at + LENGTH)
+    settled = _repeats_earlier(body, ids[owner])
+    done = np.flatnonzero(settled)
+    cut = np.diff(at[done]) != 1
+    low, high = done[np.r_[True, cut][: len(done)]], done[np.r_[cut, True][: len(done)]]
+    begin = texts.offsets[owner[low]]
+    yield _span_rows(body[low].view(np.int64), ids[owner[low]], at[low] - begin, at[high] + LENGTH - begin, [None] * len(low))
+    order = np.flatnonzero(~settled)
+    order = order[np.lexsort((at[order], body[order], owner[order]))]
+    cut = (np.diff(owner[order]) != 0) | (body[order][1:] != body[order][:-1]) | (np.diff(at[order]) > LENGTH)
+    low, high = order[np.r_[True, cut][: len(order)]], order[np.r_[cut, True][: len(order)]]
+    for k in range(0, len(low), STRING_ROWS):
+        a, b = low[k : k + STRING_ROWS], high[k : k + STRING_ROWS]
+        begin = texts.offsets[owner[a]]
+        bodies = [texts.data[x : x + LENGTH].tobytes() for x in at[a].tolist()]
+        yield _span_rows(body[a].view(np.int64), ids[owner[a]], at[a] - begin, at[b] + LENGTH - begin, bodies)
+
+
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans around shared anchors. One that repeats a span of an earlier document here is settled."""
+    """Spans around shared anchors. One that repeats a span of an earlier document here is settled.
+
+    Common anchors come as their complement, which is negative; their open spans are cut into strings.
+    """
     for batch in batches:
         ids, shared = batch.column(0).to_numpy(), batch.column(2)
         for first, end, texts in slices(batch.column(1), 1 << 21):
@@ -155,25 +213,27 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.searchsorted(texts.offsets, start, side="right") - 1
             lists = shared.slice(first, end - first)
             known = np.concatenate([np.zeros(0, np.int64), *[np.asarray(x.values) for x in lists if x.is_valid]])
-            keep = np.isin(anchor, known)
-            anchor, start, stop, owner = anchor[keep], start[keep], stop[keep], owner[keep]
-            doc = ids[first:end][owner]
+            common = np.isin(anchor, ~known[known < 0])
+            keep = common | np.isin(anchor, known)
+            anchor, start, stop, owner, common = anchor[keep], start[keep], stop[keep], owner[keep], common[keep]
             body = texts.hashes(start, stop)
-            order = np.lexsort((doc, body))
-            same = np.r_[False, body[order][1:] == body[order][:-1]] if len(body) else np.zeros(0, bool)
-            lead = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-            settled = np.zeros(len(order), bool)
-            settled[order] = doc[order] > doc[lead]
+            settled = _repeats_earlier(body, ids[first:end][owner])
+            split = common & ~settled
+            if split.any():
+                yield from _cut_strings(texts, ids[first:end], start[split], stop[split])
+                anchor, start, stop, owner, body, settled = (x[~split] for x in (anchor, start, stop, owner, body, settled))
             raw = texts.data.tobytes()
             bodies = [None if s else raw[a:b] for s, a, b in zip(settled.tolist(), start.tolist(), stop.tolist())]
             at = start - texts.offsets[owner]
-            yield pa.record_batch(
-                [pa.array(np.where(settled, body.view(np.int64), anchor)), pa.array(doc), pa.array(at), pa.array(at + stop - start), pa.array(bodies, pa.binary())],
-                ["anchor", "doc_id", "start", "stop", "body"])
+            yield _span_rows(np.where(settled, body.view(np.int64), anchor), ids[first:end][owner], at, at + stop - start, bodies)
+
 
+def repeated_ranges(bodies: list[bytes], docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte ranges (doc, start, stop) covered by a string of LENGTH bytes that a smaller doc has, too.
 
-def repeated_ranges(bodies: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte ranges (doc, start, stop) covered by a string of LENGTH bytes that a smaller doc has, too."""
+    A range that reaches the end of its body ends at the body's stop, which lies further on where the
+    body stands for several copies of one string.
+    """
     data = np.frombuffer(b"".join(bodies), np.uint8)
     sizes = np.fromiter(map(len, bodies), np.int64, len(bodies))
     offsets = np.r_[0, np.cumsum(sizes)]
@@ -188,7 +248,8 @@ def repeated_ranges(bodies: list[bytes], docs: np.ndarray, starts: np.ndarray) -
     cut = (np.diff(hit) != 1) | (span[hit[1:]] != span[hit[:-1]])
     low, high = hit[np.r_[True, cut]], hit[np.r_[cut, True]]
     shift = starts[span[low]] - offsets[span[low]]
-    return docs[span[low]], low + shift, high + LENGTH + shift
+    last = high + LENGTH == offsets[span[high] + 1]
+    return docs[span[low]], low + shift, np.where(last, stops[span[high]], high + LENGTH + shift)
 
 
 def _judge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +258,7 @@ def _judge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def judge(rows: pa.Table) -> pa.RecordBatch:
-        found = repeated_ranges(rows["body"].to_pylist(), rows["doc_id"].to_numpy(), rows["start"].to_numpy())
+        found = repeated_ranges(rows["body"].to_pylist(), *(rows[c].to_numpy() for c in names))
         return pa.record_batch(list(map(pa.array, found)), names)
 
     for batch in batches:
@@ -248,6 +309,21 @@ def _apply(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterato
                                   ["doc_id", "kept", "n_removed", "spans", *rows.schema.names[4:]])
 
 
+def _spans_to_compare(texts: DataFrame, copies: DataFrame, parts: int) -> DataFrame:
+    """Spans that may hold repeats, by the key under which equal strings meet; settled ones have no body."""
+    part_bits = max(8, (4 * parts - 1).bit_length())
+    listed = (texts.select("doc_id", "text").mapInArrow(_list_anchors(part_bits), "part int, known boolean, doc_ids binary, anchors binary")
+              .repartition(parts, "part"))
+    common = (listed.mapInArrow(_count_known, "anchor long, docs long").groupBy("anchor").agg(F.sum("docs").alias("docs"))
+              .filter(F.col("docs") >= COMMON_DOCS).select("anchor", F.lit(True).alias("common")))
+    shared = (listed.mapInArrow(_find_shared(part_bits), "doc_id long, anchor long").join(F.broadcast(common), "anchor", "left")
+              .select("doc_id", F.when(F.col("common"), F.bitwise_not("anchor")).otherwise(F.col("anchor")).alias("anchor"))
+              .repartition(parts, "doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
+    # This join and the last one read the same columns of every document, so they share one shuffle of the texts.
+    return (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared", *texts.columns[2:])
+            .mapInArrow(_cut_spans, "anchor long, doc_id long, start long, stop long, body binary"))
+
+
 def remove_repeats(docs: DataFrame, carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """Take out every byte covered by a LENGTH-byte string that a document with a smaller id has, too.
 
@@ -264,13 +340,7 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str] = (), whole_characters:
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
     copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    part_bits = max(8, (4 * parts - 1).bit_length())
-    shared = (texts.select("doc_id", "text").mapInArrow(_list_anchors(part_bits), "part int, known boolean, doc_ids binary, anchors binary")
-              .repartition(parts, "part").mapInArrow(_find_shared(part_bits), "doc_id long, anchor long")
-              .repartition(parts, "doc_id").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")))
-    # Both joins read the same columns of every document, so they share one shuffle of the texts.
-    spans = (texts.join(shared, "doc_id", "left").join(copies, "doc_id", "left_anti").select("doc_id", "text", "shared", *along)
-             .mapInArrow(_cut_spans, "anchor long, doc_id long, start long, stop long, body binary")
+    spans = (_spans_to_compare(texts, copies, parts)
              .repartition(parts, "anchor").sortWithinPartitions("anchor")
              .mapInArrow(_judge_spans, "doc_id long, start long, stop long"))
     ranges = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))

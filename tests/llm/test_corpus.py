@@ -50,7 +50,7 @@ def test_suffix_order_and_repeats():
         assert sorted(order) == np.flatnonzero(wanted).tolist() and heads == sorted(heads)
 
 
-def test_repeated_passages_match_brute_force(spark, texts):
+def check_passages(spark, texts):
     found = {r.doc_id: r for r in passages.remove_repeats(table(spark, texts)).collect()}
     first = {}
     for doc_id, text in enumerate(texts):
@@ -60,10 +60,32 @@ def test_repeated_passages_match_brute_force(spark, texts):
             if first.setdefault(data[k : k + 50], doc_id) < doc_id:
                 gone[k : k + 50] = b"\1" * 50
         assert found[doc_id].kept == bytes(c for c, g in zip(data, gone) if not g)
+
+
+def test_repeated_passages_match_brute_force(spark, texts):
+    check_passages(spark, texts)
     cleaned = passages.without_repeats(table(spark, texts))
     assert cleaned.columns == table(spark, texts).columns and cleaned.count() == len(texts)
 
 
+def test_no_task_compares_all_texts_with_a_common_passage(spark, monkeypatch):
+    draw = random.Random(3)
+    own = ["".join(draw.choices("abcdefgh ", k=120)) for _ in range(400)]
+    passage = "".join(draw.choices("ijklmnop ", k=200))
+    texts = [f"{a}{passage}{b}{'-=' * (k % 50)}" for k, (a, b) in enumerate(zip(own[::2], own[1::2]))]
+
+    def largest_group():
+        docs = table(spark, texts).select("doc_id", F.col("text").cast("binary").alias("text"))
+        spans = passages._spans_to_compare(docs, docs.select("doc_id").limit(0), 8)
+        return spans.filter("body is not null").groupBy("anchor").count().agg(F.max("count")).first()[0]
+
+    assert largest_group() > 100
+    monkeypatch.setattr(passages, "COMMON_DOCS", 20)
+    # Up to three documents of each of the eight batches are not counted.
+    assert largest_group() < 20 + 3 * 8
+    check_passages(spark, texts)
+
+
 def test_simhash_groups_match_brute_force(spark, texts):
     rows = simhash.near_duplicates(table(spark, texts)).collect()
     prints = {r.doc_id: r.fingerprint & (1 << 64) - 1 for r in rows}
