@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
 
 from ohlcspark.llm.graph import connected_components
 from ohlcspark.llm.text import shingles, slices
@@ -66,22 +66,30 @@ def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(np.where(known, agree, 0.0))
 
 
+def _sets(column: pa.Array) -> list[np.ndarray]:
+    """Distinct runs of five words of each text."""
+    found = []
+    for _, _, texts in slices(column):
+        starts, ends, owner = texts.words()
+        runs, owner = shingles(texts.hashes(starts, ends), owner, SHINGLE_WORDS)
+        found += [np.unique(x) for x in np.split(runs, np.searchsorted(owner, np.arange(1, len(texts))))]
+    return found
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def word_runs(text: pa.Array) -> pa.Array:
+    """Hashes of the distinct runs of five words of each text."""
+    return pa.array([x.view(np.int64) for x in _sets(text)], pa.list_(pa.int64()))
+
+
 @F.arrow_udf(DoubleType())
 def jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
     """Jaccard similarity of two texts' runs of five words; 1 for two texts without words."""
-    def sets(column: pa.Array) -> list[np.ndarray]:
-        found = []
-        for _, _, texts in slices(column):
-            starts, ends, owner = texts.words()
-            runs, owner = shingles(texts.hashes(starts, ends), owner, SHINGLE_WORDS)
-            found += [np.unique(x) for x in np.split(runs, np.searchsorted(owner, np.arange(1, len(texts))))]
-        return found
-
     def share(a: np.ndarray, b: np.ndarray) -> float:
         both = len(np.intersect1d(a, b, assume_unique=True))
         return both / (len(a) + len(b) - both) if len(a) or len(b) else 1.0
 
-    return pa.array([share(a, b) for a, b in zip(sets(one), sets(other))], pa.float64())
+    return pa.array([share(a, b) for a, b in zip(_sets(one), _sets(other))], pa.float64())
 
 
 def _bands(prints: Column) -> Column:
@@ -89,13 +97,50 @@ def _bands(prints: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(n), F.substring(prints, n * step + 1, step)) for n in range(PLACES // BAND_PLACES)])
 
 
+def _alike(pairs: DataFrame, bodies: DataFrame, similarity: float) -> DataFrame:
+    """Those of the pairs (node, other) whose full texts are similar enough."""
+    return (pairs.join(bodies.select(F.col("doc_id").alias("node"), F.col("text").alias("a")), "node")
+            .join(bodies.select(F.col("doc_id").alias("other"), F.col("text").alias("b")), "other")
+            .filter(jaccard("a", "b") >= similarity).drop("a", "b"))
+
+
+def _missed_pairs(bodies: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Every pair of differently labelled nodes that can be similar: (node, other, component, other_component).
+
+    With the runs of all texts in one order, rarest first, two similar texts have their first common
+    run near the start of both, and enough runs after it. The shorter text's start is the smaller
+    one, so a run that a whole family of texts shares seldom brings its members together.
+    """
+    runs = (bodies.select(F.col("doc_id").alias("node"), word_runs("text").alias("runs")).join(labels, "node")
+            .select("node", "component", F.size("runs").alias("n"), F.explode("runs").alias("run")))
+    common = runs.groupBy("run").agg(F.count("*").alias("holders"), (F.min("component") != F.max("component")).alias("mixed"))
+    ranked = runs.join(common, "run").withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("holders", "run")))
+
+    def start(share: float) -> Column:
+        # A hair less, so that rounding cannot shorten the start.
+        return F.col("place") <= F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1
+
+    starts = ranked.filter(start(similarity)).filter("mixed").select("run", "component", "node", "n", "place").checkpoint()
+    short = starts.filter(start(2 * similarity / (1 + similarity)))
+    short = short.select("run", *[F.col(c).alias(f"other_{c}") for c in ("component", "node", "n", "place")])
+    # Components meet before their members do: those of one component need no comparison.
+    meet = (starts.select("run", "component").distinct().join(short.select("run", "other_component").distinct(), "run")
+            .filter("component != other_component"))
+    after = F.least(F.col("n") - F.col("place"), F.col("other_n") - F.col("other_place"))
+    enough = after + 1 >= (F.col("n") + F.col("other_n")) * (similarity / (1 + similarity)) - 1e-6
+    return (meet.join(starts, ["run", "component"]).join(short, ["run", "other_component"]).filter("other_n <= n").filter(enough)
+            .select("node", F.col("other_node").alias("other"), "component", "other_component").distinct())
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILAR) -> DataFrame:
     """Group documents whose texts are alike: (doc_id, group_id), the smallest doc_id of the group.
 
     Equal texts are one node. Nodes that agree in a whole band of their signature meet; there each
     is compared with the next one and with the smallest, in every one of 25 bands, and a pair counts
-    if the Jaccard similarity of its full texts reaches ``similarity``. The number of comparisons
-    grows with the documents, not with the square of a group. A null text is an empty one.
+    if the Jaccard similarity of its full texts reaches ``similarity``. That joins most of a group
+    without comparing all its pairs. Where a band still holds several groups, all pairs between
+    them that can be similar are found by their rare runs of words and compared, too. A null text
+    is an empty one.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     named = texts.select("doc_id", F.sha2("text", 256).alias("sha"))
@@ -109,9 +154,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILAR) -> DataFrame:
     met = bands.join(lowest, "band").withColumn("shard", shard).withColumn("next", F.lead("node").over(order))
     pairs = met.select("node", F.explode(F.array("lowest", "next")).alias("other"))
     pairs = pairs.filter("node != other").distinct()
-    alike = (pairs.join(bodies.select(F.col("doc_id").alias("node"), F.col("text").alias("a")), "node")
-             .join(bodies.select(F.col("doc_id").alias("other"), F.col("text").alias("b")), "other")
-             .filter(jaccard("a", "b") >= similarity))
-    groups = connected_components(alike, "node", "other")
-    known = nodes.join(groups, "node", "left").select("sha", F.coalesce("component", "node").alias("group_id"))
+    groups = connected_components(_alike(pairs, bodies, similarity), "node", "other")
+    labels = nodes.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component")).checkpoint()
+    several = (bands.join(labels, "node").groupBy("band").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b"))
+               .filter("members > 2 and a != b"))
+    unsure = bodies.join(bands.join(several, "band", "left_semi").select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+    bridges = connected_components(_alike(_missed_pairs(unsure, labels, similarity), bodies, similarity), "component", "other_component")
+    joined = bridges.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    known = nodes.join(labels, "node").join(joined, "component", "left").select("sha", F.coalesce("whole", "component").alias("group_id"))
     return named.join(known, "sha").select("doc_id", "group_id")

@@ -114,6 +114,20 @@ def test_fingerprints_estimate_similarity(spark, texts):
     assert len(groups) == len(texts) and groups[45] == groups[46] == 5 and groups[0] == groups[1] == groups[2] == 0
 
 
+def test_pairs_within_a_template_family_are_found(spark):
+    # 160 runs of five words are common to all, 4 more to each pair: similarity 0.78 and 0.82.
+    frame = " ".join(f"t{k}" for k in range(164))
+    texts = [" ".join([frame, *(f"p{k // 2}.{j}" for j in range(4)), *(f"o{k}.{j}" for j in range(18))]) for k in range(600)]
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        both = len(sets[a] & sets[b])
+        if both >= 0.8 * (len(sets[a]) + len(sets[b]) - both):
+            group[b] = group[a]
+    assert len(set(group)) == 300
+    assert {r.doc_id: r.group_id for r in minhash.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(group))
+
+
 def test_quality_counts_and_verdict(spark, texts):
     rows = {r.doc_id: r for r in quality.judge_quality(table(spark, texts), table(spark, texts).filter("doc_id > 4")).collect()}
     for doc_id, text in enumerate(texts):
