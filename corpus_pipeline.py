@@ -2,13 +2,16 @@
 
 Each stage takes the documents that its predecessor kept and returns what it keeps, with the columns
 of ``documents``; packing, the last one, returns batches. Run it with :func:`run`.
+
+Rows with the same doc_id are one document, of which one row is left after the near-duplicates. A
+row without a doc_id is left out by the first stage, for no batch could name it.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ohlcspark.llm import language, packing, passages, quality, simhash
@@ -27,13 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a letter and those that no language clearly fits; ``lang`` becomes the one found."""
     found = language.identify(docs, language.train(docs))
     clear = found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(clear.select("doc_id", "lang_pred"), "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    best = clear.groupBy("doc_id").agg(F.max(F.struct("score", "lang_pred")).alias("best"))
+    return docs.join(best, "doc_id").withColumn("lang", F.col("best.lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id, in one row."""
     groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    kept = docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(*docs.columns))
+    return kept.withColumn("_row", F.row_number().over(order)).filter("_row = 1").select(docs.columns)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

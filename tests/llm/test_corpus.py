@@ -11,6 +11,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ohlcspark.llm import bpe, chat, graph, language, minhash, packing, passages, quality, simhash, suffixes, token_files, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -152,6 +153,17 @@ def test_language_on_unseen_texts(spark):
     assert {found[k].lang_pred for k in (300, 301, 302)} == {"und"}
 
 
+def test_stages_take_repeated_rows_and_missing_ids(spark, tmp_path):
+    draw = random.Random(8)
+    rows = [(k, " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)), "en", None, None, "x", 1) for k in range(20)]
+    docs = spark.createDataFrame([*rows, rows[3], rows[3], (None, *rows[4][1:])], SCHEMA)
+    docs.selectExpr("doc_id", "1 quality").write.parquet(str(tmp_path / "labels.parquet"))
+    assert None not in {r.doc_id for r in corpus_pipeline.keep_good(spark, docs, str(tmp_path)).collect()}
+    known = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in known.collect()) == sorted([*range(20), 3, 3])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, str(tmp_path)).collect()) == list(range(20))
+
+
 def test_packing_is_optimal_and_whole(spark):
     draw = np.random.default_rng(1)
     for _ in range(60):
