@@ -2,8 +2,9 @@
 
 Each language has a tree of byte contexts up to three bytes long. A byte's probability comes from
 the longest context that has seen it; each shorter context costs an escape, whose probability is
-the share of new bytes seen in the context that is left. After training the trees are frozen and
-flattened into one table of code lengths, so scoring a byte is two look-ups for all languages.
+the share of new bytes seen in the context that is left. After training the trees are frozen into
+sorted tables of the runs of bytes that were seen, which grow with the sample and not with the
+number of languages or scripts. Most bytes are scored by one look-up for all languages.
 """
 
 from __future__ import annotations
@@ -20,47 +21,71 @@ from ohlcspark.llm.text import Texts, slices
 
 SAMPLE_ROWS = 1_000
 SAMPLE_BYTES = 20_000
-SYMBOLS = 64
-TABLE_CELLS = 6_000_000
+DEPTH = 3
 UNKNOWN = "und"
 
 # Letters in one case; all other ASCII bytes are one separator, the byte 0x20.
 _FOLD = np.full(256, 0x20, np.uint8)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
+_ANY_BYTE_BITS = np.float32(np.log2(len(np.unique(_FOLD))))
 
 
-def _history(symbols: np.ndarray, offsets: np.ndarray, depth: int, blank: int) -> np.ndarray:
-    """The symbol ``depth`` places earlier in the same document, or ``blank`` before its start."""
-    earlier = np.full(len(symbols), blank, symbols.dtype)
-    earlier[depth:] = symbols[: len(symbols) - depth] if depth < len(symbols) else earlier[depth:]
-    for k in range(depth):
-        at = offsets[:-1] + k
-        earlier[at[at < len(symbols)]] = blank
-    return earlier
+def _grams(texts: Texts) -> np.ndarray:
+    """Each byte with the DEPTH before it, the nearest lowest; before a document's start stand separators."""
+    data = _FOLD[texts.data].astype(np.uint32)
+    gram = data.copy()
+    for depth in range(1, DEPTH + 1):
+        earlier = np.full(len(data), 0x20, np.uint32)
+        earlier[depth:] = data[:-depth]
+        for k in range(depth):
+            at = texts.offsets[:-1] + k
+            earlier[at[at < len(data)]] = 0x20
+        gram |= earlier << np.uint32(8 * depth)
+    return gram
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each wanted value in the sorted keys, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+@dataclass(frozen=True)
+class Level:
+    """Contexts of one length: code lengths of the grams seen, and of the escape from each context."""
+
+    grams: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Frozen trees: the symbol of each byte, the node of each context, code lengths by node and symbol."""
+    """Frozen trees of all languages, shortest contexts first; code lengths have a column for each language."""
 
     languages: list[str]
-    symbols: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
+    levels: list[Level]
 
     def code_lengths(self, texts: Texts) -> np.ndarray:
         """Bits that each language's model needs for each document."""
-        n, out = int(self.symbols.max()) + 1, np.zeros((len(texts), len(self.languages)))
+        out = np.zeros((len(texts), len(self.languages)))
         if not len(texts.data):
             return out
-        symbol = self.symbols[texts.data]
-        context = np.zeros(len(symbol), np.int64)
-        for depth in (3, 2, 1):
-            context = context * n + _history(symbol, texts.offsets, depth, self.symbols[0x20])
-        cost = self.bits[self.nodes[context] * n + symbol]
+        gram = _grams(texts)
+        cost, left = np.zeros((len(gram), len(self.languages)), np.float32), np.arange(len(gram))
+        for depth in range(DEPTH, -1, -1):
+            level = self.levels[depth]
+            at, seen = _find(level.grams, gram)
+            cost[left[seen]] += level.bits[at[seen]]
+            left, gram = left[~seen], gram[~seen]
+            at, seen = _find(level.contexts, gram >> np.uint32(8))
+            cost[left[seen]] += level.escapes[at[seen]]
+            gram = gram & np.uint32((1 << 8 * depth) - 1)
+        cost[left] += _ANY_BYTE_BITS
         filled = np.flatnonzero(np.diff(texts.offsets))
-        out[filled] = np.add.reduceat(cost, texts.offsets[filled], axis=0)
+        out[filled] = np.add.reduceat(cost, texts.offsets[filled], axis=0, dtype=np.float64)
         return out
 
 
@@ -68,59 +93,30 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         languages = batch.column(0).to_pylist()
         for first, _, texts in slices(batch.column(1)):
-            data = _FOLD[texts.data].astype(np.int64)
-            gram = data.copy()
-            for depth in (1, 2, 3):
-                gram |= _history(data, texts.offsets, depth, 0x20) << 8 * depth
+            gram = _grams(texts).astype(np.int64)
             for k in range(len(texts)):
                 found, counts = np.unique(gram[texts.offsets[k] : texts.offsets[k + 1]], return_counts=True)
                 yield pa.record_batch([pa.array([languages[first + k]] * len(found), pa.string()), pa.array(found), pa.array(counts)], ["lang", "gram", "count"])
 
 
-def _escape(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probabilities under one context from its symbol counts and those under the next shorter one."""
-    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    seen = np.maximum(total + kinds, 1)
-    return np.where(total > 0, np.where(counts > 0, counts / seen, kinds / seen * shorter), shorter)
-
-
 def build_model(counts) -> LanguageModel:
-    """Flatten the counts (lang, gram of three context bytes and the next byte, count) of all languages.
-
-    The alphabet keeps the SYMBOLS - 1 most frequent bytes and one symbol for the rest. The most
-    frequent three-byte contexts get a node of their own while the table has room; the others share
-    the node of their last two bytes.
-    """
+    """Freeze the counts (lang, gram of three context bytes and the next byte, count) of all languages."""
     languages = sorted(counts["lang"].unique())
-    gram, weight = counts["gram"].to_numpy(), counts["count"].to_numpy()
-    frequency = np.bincount(gram & 255, weight, 256)
-    frequency[0x20] = np.inf
-    order = np.argsort(-frequency, kind="stable")
-    used = order[: min(SYMBOLS - 1, int((frequency > 0).sum()))]
-    n = len(used) + 1
-    symbol = np.full(256, n - 1)
-    symbol[used] = np.arange(n - 1)
-    key = np.zeros(len(gram), np.int64)
-    for shift in (24, 16, 8, 0):
-        key = key * n + symbol[gram >> shift & 255]
-    context = np.bincount(key // n, weight, n**3)
-    room = max(0, TABLE_CELLS // (n * len(languages)) - n * n)
-    own = np.argsort(-context, kind="stable")[:room]
-    own = own[context[own] > 0]
-    nodes = np.arange(n**3) % (n * n)
-    nodes[own] = n * n + np.arange(len(own))
-    bits = np.zeros(((n * n + len(own)) * n, len(languages)), np.float32)
-    for k, language in enumerate(languages):
-        mine = (counts["lang"] == language).to_numpy()
-        three = np.bincount(key[mine], weight[mine], n**4).reshape(n**3, n)
-        two = three.reshape(n, n * n, n).sum(0)
-        one = two.reshape(n, n, n).sum(0)
-        low = _escape(one, _escape(one.sum(0), np.full(n, 1 / n)))
-        middle = _escape(two, np.tile(low, (n, 1)))
-        high = _escape(three[own], middle[own % (n * n)])
-        bits[:, k] = -np.log2(np.maximum(np.concatenate([middle, high]), 1e-12)).reshape(-1)
-    lookup = symbol[_FOLD]
-    return LanguageModel(languages, lookup.astype(np.int64), nodes.astype(np.int32), bits)
+    column = np.searchsorted(languages, counts["lang"])
+    gram, weight = counts["gram"].to_numpy().astype(np.uint32), counts["count"].to_numpy()
+    levels = []
+    for depth in range(DEPTH + 1):
+        grams, row = np.unique(gram & np.uint32((1 << 8 * depth + 8) - 1), return_inverse=True)
+        seen = np.bincount(row * len(languages) + column, weight, len(grams) * len(languages)).reshape(len(grams), -1)
+        contexts, heads, owner = np.unique(grams >> np.uint32(8), return_index=True, return_inverse=True)
+        total, kinds = np.add.reduceat(seen, heads), np.add.reduceat((seen > 0).astype(np.int64), heads)
+        escapes = np.log2(np.maximum(total + kinds, 1)) - np.log2(np.maximum(kinds, 1))
+        shorter = _ANY_BYTE_BITS
+        if levels:
+            shorter = levels[-1].bits[np.searchsorted(levels[-1].grams, grams & np.uint32((1 << 8 * depth) - 1))]
+        bits = np.where(seen > 0, np.log2(np.maximum(total + kinds, 1))[owner] - np.log2(np.maximum(seen, 1)), escapes[owner] + shorter)
+        levels.append(Level(grams, bits.astype(np.float32), contexts, escapes.astype(np.float32)))
+    return LanguageModel(languages, levels)
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:

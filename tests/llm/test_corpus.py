@@ -153,6 +153,20 @@ def test_language_on_unseen_texts(spark):
     assert {found[k].lang_pred for k in (300, 301, 302)} == {"und"}
 
 
+def test_languages_and_scripts_do_not_crowd_out_contexts(spark):
+    # Thirty made-up languages of the same syllables: only the order of three letters tells them apart.
+    draw, rows = random.Random(4), []
+    kinds = [draw.sample(["abc", "acb", "bac", "bca", "cab", "cba", "éñ漢", "é漢ñ", "漢éñ", "жщю", "жющ", "щжю"], 4) for _ in range(30)]
+    for k in range(1200):
+        rows.append((k, " ".join(draw.choices(kinds[k % 30], k=60)) + "".join(map(chr, range(0x100, 0x800, 29))), f"l{k % 30:02}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs.filter("doc_id < 600"))
+    seen = {bytes([0x20] * 3 + list(language._FOLD[np.frombuffer(t.encode(), np.uint8)]))[j : j + 4] for _, t, _ in rows[:600] for j in range(len(t.encode()))}
+    assert {int(g).to_bytes(4, "big") for g in model.levels[3].grams} == seen
+    found = language.identify(docs.filter("doc_id >= 600"), model).join(docs, "doc_id")
+    assert found.filter("lang = lang_pred").count() > 0.95 * 600
+
+
 def test_stages_take_repeated_rows_and_missing_ids(spark, tmp_path):
     draw = random.Random(8)
     rows = [(k, " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(80)), "en", None, None, "x", 1) for k in range(20)]
