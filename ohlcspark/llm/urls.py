@@ -54,10 +54,34 @@ def apply_rules(addresses: DataFrame, rules: Iterable[tuple[str, str]]) -> DataF
     return addresses.withColumn("_best", best).select("*", "_best.rule", F.col("_best.verdict").alias("rule_verdict")).drop("_best")
 
 
+def resolve(target: Column, url: Column) -> Column:
+    """The full address that ``target`` means on the page ``url``; null if it names no page.
+
+    A target with a scheme stays as it is. Others take from the page what they lack: scheme, host,
+    folder or, if only a query or fragment is given, the path. ``.`` and ``..`` steps are followed.
+    """
+    root = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    given = F.regexp_extract(target, r"(?s)^([^?#]*)", 1)
+    rest = F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    folder = F.regexp_extract(path(url), r"(?s)^(.*/)", 1)
+    full = F.when(F.startswith(given, F.lit("/")), given).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), given))
+    steps = F.split(F.regexp_replace(full, r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step)))))
+    query = F.when(F.startswith(rest, F.lit("?")), "").otherwise(F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1))
+    return (F.when(target.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), F.when(target.contains("://"), target))
+            .when((target == "") | (root == ""), None)
+            .when(F.startswith(target, F.lit("//")), F.concat(F.regexp_extract(url, r"(?s)^(.*?:)//", 1), target))
+            .when(given == "", F.concat(root, path(url), query, rest))
+            .otherwise(F.concat(root, F.lit("/"), F.array_join(walked, "/"), rest)))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Redirect and canonical links that the pages' own HTML states: (url, target)."""
     stated = F.array(F.regexp_extract("html", CANONICAL, 1), F.regexp_extract("html", REFRESH, 1))
-    return pages.select("url", F.explode(stated).alias("target")).filter("target like '%://%'")
+    found = pages.select("url", F.explode(stated).alias("target")).filter("target != ''")
+    return found.select("url", resolve(F.col("target"), F.col("url")).alias("target")).filter("target is not null")
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str]], links: DataFrame) -> DataFrame:

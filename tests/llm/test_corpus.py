@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from itertools import combinations
+from urllib.parse import urljoin
 
 import numpy as np
 import pytest
@@ -214,6 +215,18 @@ def test_url_rules_and_inherited_blocks(spark):
     assert [found[k] for k in range(9)] == ["block", "allow", "block", "block", "block", "allow", "allow", "allow", "allow"]
 
 
+def test_relative_links_carry_blocks(spark):
+    page = "http://a.org/x/y/z?q=1#f"
+    cases = ["/new", "new", "../new", "../../../new", ".", "..", "./a/../b?c=../d", "?n=2", "#top", "//b.org/x", "https://c.org/../x", "/go?to=http://d.org/"]
+    links = spark.createDataFrame([(t,) for t in [*cases, "mailto:me"]], "target string").withColumn("url", F.lit(page))
+    found = {r.target: r.full for r in links.withColumn("full", urls.resolve(F.col("target"), F.col("url"))).collect()}
+    assert found == {t: urljoin(page, t) if t != "#top" else "http://a.org/x/y/z?q=1#top" for t in cases} | {"mailto:me": None}
+    rows = [(0, "http://a.org/old", '<link rel="canonical" href="/bad/1">'), (1, "http://a.org/x/old", '<meta http-equiv="refresh" content="0; url=../bad/2">'), (2, "http://a.org", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    verdicts = urls.judge_urls(pages, [("a.org/bad/", "block")], urls.page_links(pages))
+    assert {r.page_id: r.verdict for r in verdicts.collect()} == {0: "block", 1: "block", 2: "allow"}
+
+
 def test_byte_pairs_equal_the_library(spark, texts):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.byte_pairs(ranks).ranks, special_tokens={})
