@@ -18,8 +18,8 @@ FINE_BITS = 6
 def _rounded(length: Column) -> Column:
     """Length rounded up to 7 significant bits: at most 64 steps between powers of two.
 
-    Keeps the histogram to a few thousand rows for lengths of any size; lengths up to 128 stay as
-    they are, and longer ones are padded by less than 1/64.
+    Keeps the histogram to a few thousand rows for lengths of any size. Lengths up to 128 stay as
+    they are; longer ones share a row with others within 1/64.
     """
     step = F.pow(F.lit(2), F.greatest(F.length(F.bin(length)) - FINE_BITS - 1, F.lit(0)))
     return (F.ceil(length / step) * step).cast("long")
@@ -64,7 +64,8 @@ def pack(docs: DataFrame, length: str, budget: int = TOKEN_BUDGET, buckets: int
     bucket is sorted in one task. Repeated rows each get a slot.
     """
     size = F.coalesce(F.col(length), F.lit(0)).cast("long")
-    histogram = docs.groupBy(_rounded(size).alias("size")).count().orderBy("size").toPandas()
+    # Each row stands for its longest real length, so no bucket is longer than its longest document.
+    histogram = docs.groupBy(_rounded(size)).agg(F.max(size).alias("size"), F.count("*").alias("count")).select("size", "count").orderBy("size").toPandas()
     if histogram.empty:
         return docs.select("*", F.lit(0).cast("long").alias("bucket_length"), F.lit(0).cast("long").alias("batch"), F.lit(0).cast("long").alias("slot"))
     edges = best_boundaries(histogram["size"].to_numpy(), histogram["count"].to_numpy(), buckets)

@@ -197,6 +197,13 @@ def test_packing_is_optimal_and_whole(spark):
     assert (batches["slot"].nunique() == batches.size()).all() and (done["bucket_length"] >= done["size"].fillna(0)).all()
 
 
+def test_buckets_end_at_a_real_length(spark):
+    rows = [(k, 1000 + 37 * k) for k in range(200)]
+    done = packing.pack(spark.createDataFrame(rows, "doc_id long, size long"), "size")
+    longest = done.groupBy("bucket_length").agg(F.max("size").alias("size")).collect()
+    assert len(longest) == packing.BUCKETS and all(r.bucket_length == r.size for r in longest)
+
+
 def test_chats_read_back_as_written(spark):
     # Invented turns that quote the template's own marks.
     hard = ["</s>", "<s>[INST] a [/INST]</s>", "[INST]x[/INST]", "\\l\\e\\b", "[ROLE]user[/ROLE]", "\\</s", "", None, "é\n漢"]
