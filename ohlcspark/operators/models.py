@@ -1,110 +1,65 @@
-"""Boosted-tree models on pair tables with Spark MLlib.
-
-One model is fitted per pair (and fold or policy); the fits are distributed MLlib jobs started
-concurrently from a small thread pool, each reading only its pair's rows of a checkpointed
-written table. Presets carry the tree count, depth and step size; early stopping uses MLlib's
-validation set (``validationIndicatorCol``), which stops at the first tree that lowers the
-validation loss by less than a share of it rather than after a number of rounds without
-improvement. That share shrinks with the step size, as each tree's gain does.
-"""
+"""Models on pair tables: training presets, the rows each model learns from, and correlated inputs."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ohlcspark.operators.boosting import Preset, deal
 
-@dataclass(frozen=True)
-class Preset:
-    """Boosting size and shape; ``stop`` turns on early stopping on the validation rows."""
-
-    iterations: int
-    depth: int
-    rate: float
-    stop: bool = True
-
-
-# Training presets: tree count, depth, step size and whether early stopping applies.
-REGRESSION_BASE = Preset(100, 7, 0.08)
-REGRESSION_HOLDOUT = Preset(100, 7, 0.08, stop=False)
-DIRECTION_PLAIN = Preset(1000, 6, 0.01)
-DIRECTION_MAIN = Preset(6000, 8, 0.008)
-FEE_BALANCED = Preset(1000, 6, 0.01)
-FEE_FIXED = Preset(1000, 6, 0.005)
-FEE_F05 = Preset(500, 6, 0.005)
-FEE_PRECISION = Preset(1000, 8, 0.005)
-
-SEED = 42
-VALID = "_is_valid"
-# Smallest share of the validation loss that a tree must save, for a step size of 1.
-MIN_GAIN = 0.01
-
-
-def _estimator(preset: Preset, label: str, classifier: bool, weight: str | None, valid: bool):
-    common = dict(featuresCol="features", labelCol=label, maxIter=preset.iterations, maxDepth=preset.depth,
-                  stepSize=preset.rate, seed=SEED, featureSubsetStrategy="all",
-                  validationTol=MIN_GAIN * preset.rate)
-    if weight:
-        common["weightCol"] = weight
-    if valid:
-        common["validationIndicatorCol"] = VALID
-    return GBTClassifier(**common) if classifier else GBTRegressor(**common)
-
-
-def fit(df: DataFrame, features: list[str], label: str, preset: Preset, classifier: bool,
-        weight: str | None = None, valid: DataFrame | None = None) -> PipelineModel:
-    """Assemble ``features`` and fit boosted trees on ``df``; ``valid`` rows drive early stopping."""
-    use_valid = preset.stop and valid is not None
-    data = df.withColumn(VALID, F.lit(False))
-    if use_valid:
-        data = data.unionByName(valid.withColumn(VALID, F.lit(True)))
-    data = data.withColumn(label, F.col(label).cast("double"))
-    asm = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
-    est = _estimator(preset, label, classifier, weight, use_valid)
-    return Pipeline(stages=[asm, est]).fit(data)
+# Training presets: tree count, depth, step size, and the metric and patience of the early stop.
+REGRESSION_BASE = Preset(100, 7, 0.08, "rmse", 50)
+REGRESSION_HOLDOUT = Preset(100, 7, 0.08)
+DIRECTION_PLAIN = Preset(1000, 6, 0.01, "accuracy", 500)
+DIRECTION_MAIN = Preset(6000, 8, 0.008, "auc", 200)
+FEE_BALANCED = Preset(1000, 6, 0.01, "auc", 100)
+FEE_FIXED = Preset(1000, 6, 0.005, "auc", 100)
+FEE_F05 = Preset(500, 6, 0.005, "auc", 50)
+FEE_PRECISION = Preset(1000, 8, 0.005, "auc", 100)
 
 
-def score(model: PipelineModel, df: DataFrame, out: str = "score") -> DataFrame:
-    """Every row of ``df`` with the probability of class 1, or the value a regression predicts."""
-    scored = model.transform(df)
-    classifier = "probability" in scored.columns
-    value = vector_to_array("probability")[1] if classifier else F.col("prediction")
-    return scored.select(*df.columns, value.alias(out))
+def samples(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """What each model sees of ``rows``: (model, share, part, date, target, weight, x).
 
-
-def n_trees(model: PipelineModel) -> int:
-    return int(model.stages[-1].getNumTrees)
-
-
-def importances(model: PipelineModel, features: list[str]) -> dict[str, float]:
-    """Importance of each input, summing to 100; equal shares if the model made no split."""
-    v = model.stages[-1].featureImportances.toArray()
-    total = float(v.sum())
-    return {f: 100.0 * float(x) / total if total > 0 else 100.0 / len(features) for f, x in zip(features, v)}
-
-
-def correlated(df: DataFrame, features: list[str], threshold: float) -> list[tuple[str, str]]:
-    """Pairs of features whose Pearson correlation over ``df`` exceeds ``threshold``.
-
-    One matrix as wide as the feature list comes to the driver, whatever the number of rows.
+    ``models`` has model, symbol, features (column names) and, where rows have one, fold. A model gets
+    the rows of its pair and fold, with its features in its own order.
     """
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(df).select("features")
-    matrix = Correlation.corr(vectors, "features").first()[0].toArray()
-    return [(features[i], features[j]) for i, j in np.argwhere(np.triu(matrix > threshold, 1))]
-
-
-def run_concurrently(tasks: dict, fn, workers: int = 4) -> dict:
-    """Run ``fn(key, arg)`` for every item, a few at a time; each call starts its own Spark jobs."""
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        futures = {k: pool.submit(fn, k, a) for k, a in tasks.items()}
-        return {k: f.result() for k, f in futures.items()}
+    names = sorted({name for row in models.select("features").distinct().collect() for name in row.features})
+    keys = ["symbol"] + ["fold"] * ("fold" in rows.columns)
+    known = F.array(*[F.lit(name) for name in names])
+    places = F.transform("features", lambda name: F.array_position(known, name).cast("int"))
+    mine = models.select("model", *keys, places.alias("places"))
+    weight = F.col("weight").cast("double") if "weight" in rows.columns else F.lit(1.0)
+    values = F.array(*[F.col(f"`{name}`").cast("float") for name in names]).alias("values")
+    given = rows.select(*keys, "part", "date", F.col("target").cast("double").alias("target"), weight.alias("weight"), values)
+    seen = given.join(mine, keys).withColumn("x", F.transform("places", lambda place: F.element_at("values", place)))
+    return deal(seen.select("model", "part", "date", "target", "weight", "x"), ["model", "part"])
+
+
+def correlated(df: DataFrame, features: list[str], threshold: float) -> DataFrame:
+    """Pairs of features whose Pearson correlation over a symbol's rows exceeds ``threshold``.
+
+    Each share of a symbol's rows gives its count, means and co-moments; those of all its shares are
+    put together in one small group. Returns symbol, feature_a and feature_b.
+    """
+    wide = len(features)
+
+    def moments(rows: pa.Table) -> pa.Table:
+        x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, wide)
+        mean = x.mean(axis=0)
+        return pa.table({"symbol": rows["symbol"][:1], "n": [len(x)], "mean": [mean], "moments": [((x - mean).T @ (x - mean)).ravel()]})
+
+    def pairs(parts: pa.Table) -> pa.Table:
+        n, mean, own = (np.array(parts[c].to_pylist()) for c in ("n", "mean", "moments"))
+        away = mean - np.average(mean, axis=0, weights=n)
+        total = own.sum(axis=0).reshape(wide, wide) + (away * n[:, None]).T @ away
+        scale = np.sqrt(np.diag(total))
+        a, b = np.nonzero(np.triu(total > threshold * np.outer(scale, scale), 1))
+        return pa.table({"symbol": pa.array(parts["symbol"].to_pylist()[:1] * len(a), pa.string()),
+                         "feature_a": pa.array([features[k] for k in a], pa.string()), "feature_b": pa.array([features[k] for k in b], pa.string())})
+
+    rows = deal(df.select("symbol", "date", F.array(*[F.col(f"`{c}`").cast("double") for c in features]).alias("x")), ["symbol"])
+    parts = rows.groupBy("symbol", "share").applyInArrow(moments, "symbol string, n long, mean array<double>, moments array<double>")
+    return parts.groupBy("symbol").applyInArrow(pairs, "symbol string, feature_a string, feature_b string")

@@ -1,24 +1,25 @@
 """Model jobs over the pair tables of every USDT pair against the benchmark.
 
 The rows of all pairs are built in one job, labelled with the next close inside their split and
-written once; every fit reads its own pair's rows of that table. Fitted models, the rows they
+written once, and the models of all pairs are fitted together. Fitted models, the rows they
 scored and their summaries are written too, so jobs of one application that need the same models
 share them. A pair without a row to fit or to hold out gets no model.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ohlcspark.functions.numeric import div
 from ohlcspark.functions.series import NROWS, POS, finish, layout, lead, materialize, with_position
+from ohlcspark.operators import boosting
 from ohlcspark.operators import metrics as m
 from ohlcspark.operators import models as mdl
 from ohlcspark.operators import prep
@@ -31,8 +32,8 @@ from ohlcspark.sources.tables import table_path
 
 QUOTE = "_USDT"
 NOT_FEATURES = ("symbol", "date", "split", "part", "next_close", "target", "weight", "fold", POS, NROWS)
-MODEL_COLUMNS = ("symbol string, fold int, feature_set string, path string, n_features int, n_trees int, "
-                 "importance map<string,double>")
+MODEL_COLUMNS = ("model int, symbol string, features array<string>, fold int, feature_set string, n_features int, "
+                 "run string, path string")
 FEE_RETURN = 0.001
 MIN_ACCURACY = 0.30
 MAX_CORRELATION = 0.99
@@ -121,39 +122,41 @@ def pairs_to_fit(rows: DataFrame) -> list[str]:
     return sorted(r.symbol for r in parts.filter("f > 0 and h > 0").collect())
 
 
-def fit_models(spark: SparkSession, folder: str, rows: DataFrame, fits: Callable[[], list[Fit]], preset: mdl.Preset,
+def fit_models(spark: SparkSession, folder: str, rows: DataFrame, fits: Callable[[], list[Fit]], preset: Preset,
                classifier: bool) -> Fitted:
     """Fit ``target`` for each entry of ``fits``, save the models and score all rows but the fit ones.
 
-    'holdout' rows stop the boosting where the preset says so. A ``weight`` column is used if there
-    is one. If ``folder`` already holds the finished models, they are read instead.
+    All models are fitted in the same jobs. 'holdout' rows stop the boosting where the preset says so. A
+    ``weight`` column is used if there is one. If ``folder`` already holds the finished models, they are
+    read instead. Each saved model is a table of trees at its ``path``.
     """
-    weight = "weight" if "weight" in rows.columns else None
-
-    def one(number: int, task: Fit) -> tuple:
-        mine = rows.filter(F.col("symbol") == task.symbol)
-        if task.fold is not None:
-            mine = mine.filter(F.col("fold") == task.fold)
-        fit_rows, held = (mine.filter(F.col("part") == part) for part in ("fit", "holdout"))
-        model = mdl.fit(fit_rows, task.features, "target", preset, classifier, weight, valid=held)
-        path = f"{folder}/saved/{number}"
-        model.write().overwrite().save(path)
-        scored = mdl.score(model, mine.filter(F.col("part") != "fit")).select(
-            "symbol", F.lit(task.fold).cast("int").alias("fold"), F.lit(task.feature_set).cast("string").alias("feature_set"),
-            "date", "part", "target", "score")
-        scored.write.mode("overwrite").parquet(f"{folder}/scored/{number}")
-        return (task.symbol, task.fold, task.feature_set, path, len(task.features), mdl.n_trees(model), mdl.importances(model, task.features))
 
     def build() -> DataFrame:
-        done = mdl.run_concurrently(dict(enumerate(fits())), one)
-        return spark.createDataFrame(list(done.values()), MODEL_COLUMNS)
+        run = f"{folder}/{uuid.uuid4().hex}"
+        listed = [(k, *f, len(f.features), run, f"{run}/saved/model={k}") for k, f in enumerate(fits())]
+        if not listed:
+            return spark.createDataFrame([], f"{MODEL_COLUMNS}, n_trees int, importance map<string,double>")
+        models = spark.createDataFrame(listed, MODEL_COLUMNS)
+        seen = stored(spark, f"{run}/samples", lambda: mdl.samples(rows, models))
+        boosting.boost(seen, preset, classifier, run).repartition("model").write.partitionBy("model").parquet(f"{run}/saved")
+        trees = saved_trees(spark, f"{run}/saved")
+        boosting.predict(seen.filter(F.col("part") != "fit"), trees, classifier).write.parquet(f"{run}/scored")
+        return models.join(boosting.importances(trees, models), "model").select(*models.columns, "n_trees", "importance")
 
     models = stored(spark, f"{folder}/models", build)
-    if models.isEmpty():
-        kind = dict(rows.dtypes)["target"]
+    kind = dict(rows.dtypes)["target"]
+    run = models.select("run").first()
+    if run is None:
         columns = f"symbol string, fold int, feature_set string, date timestamp_ntz, part string, target {kind}, score double"
         return Fitted(spark.createDataFrame([], columns), models)
-    return Fitted(spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/scored"), models)
+    scored = spark.read.parquet(f"{run[0]}/scored").join(models.select("model", "symbol", "fold", "feature_set"), "model")
+    return Fitted(scored.select("symbol", "fold", "feature_set", "date", "part", F.col("target").cast(kind), "score"), models)
+
+
+def saved_trees(spark: SparkSession, *paths: str) -> DataFrame:
+    """Trees of saved models: of one ``path``, or of the folder that holds several."""
+    base = {"basePath": paths[0].rsplit("/model=", 1)[0]} if "/model=" in paths[0] else {}
+    return spark.read.options(**base).schema(boosting.TREE).parquet(*paths)
 
 
 def weighted(rows: DataFrame, factor: float = 1.0) -> DataFrame:
@@ -201,19 +204,13 @@ def top_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def save_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reload each pair's saved direction model and count the held-out rows it scores as before."""
     fitted = direction_models(spark, base_dir)
-    rows = pair_rows(spark, base_dir).filter(F.col("part") == "holdout")
-    folder = run_dir(spark, base_dir, "direction/rescored")
-
-    def again(symbol: str, path: str) -> None:
-        mine = mdl.score(PipelineModel.load(path), rows.filter(F.col("symbol") == symbol), "again")
-        mine.select("symbol", "date", "again").write.mode("overwrite").parquet(f"{folder}/{symbol}")
-
-    known = {r.symbol: r.path for r in fitted.models.select("symbol", "path").collect()}
-    mdl.run_concurrently(known, again)
-    before = held_out(fitted).select("symbol", "date", "score")
-    after = spark.read.schema("symbol string, date timestamp_ntz, again double").option("recursiveFileLookup", True).parquet(folder) if known \
-        else before.withColumnRenamed("score", "again")
-    same = before.join(after, ["symbol", "date"], "left").groupBy("symbol").agg(
+    paths = [r.path for r in fitted.models.select("path").collect()]
+    again = held_out(fitted).select("symbol", "date", F.col("score").alias("again")).limit(0)
+    if paths:
+        rows = pair_rows(spark, base_dir).filter(F.col("part") == "holdout").withColumn("target", rising())
+        scored = boosting.predict(mdl.samples(rows, fitted.models), saved_trees(spark, *paths), True)
+        again = scored.join(fitted.models, "model").select("symbol", "date", F.col("score").alias("again"))
+    same = held_out(fitted).join(again, ["symbol", "date"], "left").groupBy("symbol").agg(
         F.count("*").alias("n_rows"), F.count_if(F.col("score") == F.col("again")).alias("n_identical"))
     return fitted.models.select("symbol", "path", "n_trees").join(same, "symbol")
 
@@ -272,15 +269,24 @@ def choose_factor(scored: DataFrame) -> DataFrame:
     return chosen.select("symbol", "c.factor", "c.threshold")
 
 
+def chosen_trees(spark: SparkSession, families: dict[float, Fitted], chosen: DataFrame) -> DataFrame:
+    """Trees of each pair's chosen model, with its symbol, factor and threshold."""
+    trees = []
+    for factor, fitted in families.items():
+        run = fitted.models.select("run").first()
+        if run is None:
+            return spark.createDataFrame([], f"symbol string, factor double, threshold double, {boosting.TREE}")
+        known = fitted.models.select("model", "symbol", F.lit(factor).alias("factor"))
+        trees.append(saved_trees(spark, f"{run[0]}/saved").join(known, "model"))
+    return reduce(DataFrame.unionByName, trees).join(chosen, ["symbol", "factor"])
+
+
 def final_direction_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per pair, the chosen class weighting, reported on test rows that nothing else has used."""
     families = {f: direction_models(spark, base_dir, f) for f in CLASS_1_FACTORS}
     scored = reduce(DataFrame.unionByName, [x.scored.withColumn("factor", F.lit(f)) for f, x in families.items()])
     chosen = stored(spark, run_dir(spark, base_dir, "direction/final/choice"), lambda: choose_factor(scored))
-    paths = reduce(DataFrame.unionByName, [x.models.select("symbol", "path", F.lit(f).alias("factor")) for f, x in families.items()])
-    folder = run_dir(spark, base_dir, "direction/final/saved")
-    mdl.run_concurrently({r.symbol: r.path for r in paths.join(chosen, ["symbol", "factor"]).collect()},
-                         lambda symbol, path: PipelineModel.load(path).write().overwrite().save(f"{folder}/{symbol}"))
+    stored(spark, run_dir(spark, base_dir, "direction/final/saved"), lambda: chosen_trees(spark, families, chosen))
     mine = m.apply_threshold(scored.join(chosen, ["symbol", "factor"]), F.col("threshold"))
     report = m.classification_report(mine.filter("part = 'test'"), ("symbol",))
     rates = {f"{rate}_{c}": F.max(F.when(F.col("label") == c, F.col(rate))) for c in "01" for rate in ("precision", "recall")}
@@ -391,8 +397,7 @@ def feature_set_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     features = feature_columns(rows)
 
     def sets(symbols: list[str]) -> dict:
-        linked = mdl.run_concurrently(dict.fromkeys(symbols), lambda s, _: mdl.correlated(rows.filter(F.col("symbol") == s), features, MAX_CORRELATION))
-        edges = spark.createDataFrame([(s, a, b) for s, found in linked.items() for a, b in found], "symbol string, feature_a string, feature_b string")
+        edges = mdl.correlated(rows, features, MAX_CORRELATION)
         nodes = spark.createDataFrame([(s, f) for s in symbols for f in features], "symbol string, feature string")
         kept = sel.components(nodes, edges).filter("kept").groupBy("symbol").agg(F.sort_array(F.collect_list("feature")).alias("f"))
         pruned = {r.symbol: r.f for r in kept.collect()}

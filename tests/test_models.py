@@ -3,9 +3,10 @@
 import uuid
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pytest
 from pyspark.sql import functions as F
 
+from ohlcspark.operators import boosting
 from ohlcspark.operators import models as mdl
 from ohlcspark.operators.reversal import parabolic_stop, trail
 from ohlcspark.plans import models as plans
@@ -28,26 +29,96 @@ def test_planted_signal_is_learned_and_survives_saving(spark):
     rows = _planted(spark)
     fits = [plans.Fit(s, ["x", "y"]) for s in plans.pairs_to_fit(rows)]
     assert [f.symbol for f in fits] == ["A_USDT", "B_USDT"]
-    fitted = plans.fit_models(spark, folder, plans.weighted(rows), lambda: fits, mdl.Preset(5, 3, 0.1), True)
+    fitted = plans.fit_models(spark, folder, plans.weighted(rows), lambda: fits, boosting.Preset(5, 3, 0.1), True)
     scored = {(r.symbol, r.date): r for r in fitted.scored.collect()}
     assert len(scored) == 120
     assert np.mean([(r.score >= 0.5) == (r.target == 1) for r in scored.values()]) > 0.95
     for model in fitted.models.collect():
         assert abs(sum(model.importance.values()) - 100) < 1e-9 and model.importance["x"] > model.importance["y"]
-        again = mdl.score(PipelineModel.load(model.path), rows.filter((F.col("symbol") == model.symbol) & (F.col("part") == "holdout")))
-        assert all(r.score == scored[r.symbol, r.date].score for r in again.collect())
+        mine = mdl.samples(rows.filter(F.col("part") == "holdout"), fitted.models.filter(F.col("symbol") == model.symbol))
+        again = boosting.predict(mine, plans.saved_trees(spark, model.path), True).collect()
+        assert len(again) == 60 and all(r.score == scored[model.symbol, r.date].score for r in again)
+
+
+def _slow(spark, models=2, n=2000):
+    """Samples whose target depends on many features a little each, so that one tree learns little."""
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(models * n, 12)).astype("float32")
+    chance = 1 / (1 + np.exp(-x.sum(axis=1)))
+    rows = [(k % models, "fit" if k < 0.7 * models * n else "holdout", k, float(draw.random() < p), 1.0, v.tolist()) for k, (v, p) in enumerate(zip(x, chance))]
+    made = spark.createDataFrame(rows, "model int, part string, at long, target double, weight double, x array<float>")
+    return made.withColumn("date", F.timestamp_seconds("at").cast("timestamp_ntz")).drop("at")
+
+
+@pytest.mark.parametrize("metric", ["auc", "accuracy", "logloss"])
+def test_a_slow_signal_keeps_many_trees_and_stops_by_patience(spark, metric):
+    samples = boosting.deal(_slow(spark), ["model", "part"])
+    folder = shared_dir(spark, uuid.uuid4().hex)
+    trees = boosting.boost(samples, boosting.Preset(2000, 3, 0.3, metric, 40), True, folder)
+    kept = {r.model: r.n for r in trees.groupBy("model").agg(F.max("tree").alias("n")).collect()}
+    tried = spark.read.parquet(f"{folder}/rated/after=0").count() / 2
+    assert tried == 50 and all(20 < kept[k] < 1000 for k in (0, 1))
+    values = {}
+    for r in spark.read.parquet(*[f"{folder}/rated/after={k}" for k in range(0, 50 * len(kept) * 20, 50) if k <= max(kept.values())]).collect():
+        values.setdefault(r.model, {})[r.tree] = r.value
+    for model, seen in values.items():
+        best = 1
+        for tree in sorted(seen):
+            if tree - best > 40:
+                break
+            best = tree if seen[tree] > seen[best] else best
+        assert kept[model] == best
+    right = boosting.predict(samples.filter("part = 'holdout'"), trees, True).agg(F.avg(((F.col("score") >= 0.5) == (F.col("target") == 1)).cast("int"))).first()[0]
+    assert right > 0.75
+
+
+def test_shares_of_one_model_are_put_together(spark):
+    samples = _slow(spark, models=1)
+    folder = shared_dir(spark, uuid.uuid4().hex)
+    dealt = boosting.deal(samples, ["model", "part"], 300)
+    assert dealt.filter("part = 'fit'").select("share").distinct().count() == 5
+    trees = boosting.boost(dealt, boosting.Preset(30, 3, 0.3), False, folder)
+    assert trees.count() == 5 * 31
+    found = boosting.predict(dealt.filter("part = 'holdout'"), trees, False).toPandas()
+    assert len(found) == 600 and np.corrcoef(found.score, found.target)[0, 1] > 0.5
+
+
+def test_first_cut_is_the_best_of_all_cuts():
+    draw = np.random.default_rng(4)
+    x = draw.integers(0, 9, (3, 200)).astype("float32")
+    target = (x[1] > 5) * 2.0 + draw.normal(size=200) / 9
+    cells = x.astype(int) + np.arange(3)[:, None] * boosting.BINS
+    feature, place, gain = boosting._split(cells, np.zeros(200, int), 1, target - target.mean(), np.ones(200))
+    assert (feature, place) == (1, 5) and gain > 0
+
+
+def test_auc_counts_ties_half():
+    assert boosting._ranked(np.array([0.1, 0.5, 0.5, 0.9]), np.array([0, 1, 0, 1])) == 0.875
+    assert boosting._ranked(np.array([0.1, 0.5]), np.array([1, 1])) == 0.5
+
+
+def test_correlated_inputs_match_numpy(spark, monkeypatch):
+    monkeypatch.setattr(boosting.deal, "__defaults__", (40,))
+    draw = np.random.default_rng(5)
+    a = draw.normal(size=(200, 3)) + 1e4
+    table = np.c_[a, a[:, 0] + draw.normal(size=200) / 50, np.ones(200)]
+    rows = [("A" if k % 2 else "B", k, *map(float, v)) for k, v in enumerate(table)]
+    df = spark.createDataFrame(rows, "symbol string, k long, a double, b double, c double, d double, e double")
+    df = df.withColumn("date", F.timestamp_seconds("k").cast("timestamp_ntz"))
+    found = mdl.correlated(df, list("abcde"), 0.99).collect()
+    assert sorted(map(tuple, found)) == [("A", "a", "d"), ("B", "a", "d")]
 
 
 def test_finished_models_are_read_instead_of_fitted(spark):
     folder = shared_dir(spark, uuid.uuid4().hex)
-    rows, preset = _planted(spark), mdl.Preset(1, 2, 0.1)
+    rows, preset = _planted(spark), boosting.Preset(1, 2, 0.1)
     plans.fit_models(spark, folder, rows, lambda: [plans.Fit("A_USDT", ["x"])], preset, True)
     again = plans.fit_models(spark, folder, rows, lambda: 1 / 0, preset, True)
     assert again.models.count() == 1
 
 
 def test_no_pair_to_fit_gives_empty_tables(spark):
-    fitted = plans.fit_models(spark, shared_dir(spark, uuid.uuid4().hex), _planted(spark), list, mdl.Preset(1, 2, 0.1), True)
+    fitted = plans.fit_models(spark, shared_dir(spark, uuid.uuid4().hex), _planted(spark), list, boosting.Preset(1, 2, 0.1), True)
     assert fitted.models.isEmpty() and fitted.scored.isEmpty()
 
 
