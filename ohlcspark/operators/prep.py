@@ -66,9 +66,9 @@ def balanced_class_weights(df: DataFrame, keys=("symbol",), target: str = "targe
 
 
 def fixed_class_weights(df: DataFrame, weights=(1.0, 0.75), target: str = "target", out: str = "weight") -> DataFrame:
-    """Weight column from a fixed per-class list: ``weights[c]`` for class c."""
+    """Weight column from a fixed per-class list: ``weights[c]`` for class c, none without a class."""
     w = F.element_at(F.array(*[F.lit(float(x)) for x in weights]), F.col(target) + 1)
-    return df.withColumn(out, w)
+    return df.withColumn(out, F.when(F.col(target).isNotNull(), w))
 
 
 def oversample_positives(df: DataFrame, keys=("symbol",), target: str = "target", seed: int = 42,

@@ -1,5 +1,6 @@
 """Model jobs on small planted tables, and the trailing stop on a hand-worked series."""
 
+import math
 import uuid
 
 import numpy as np
@@ -122,6 +123,59 @@ def test_no_pair_to_fit_gives_empty_tables(spark):
     assert fitted.models.isEmpty() and fitted.scored.isEmpty()
 
 
+@pytest.fixture(scope="module")
+def pair_table(spark):
+    """Two pairs whose next close rises with feature ``a``; ``b`` repeats it and ``c`` is noise."""
+    draw = np.random.default_rng(8)
+    rows = []
+    for symbol in ("A_USDT", "B_USDT"):
+        signal = draw.integers(0, 2, 700)
+        for k, up in enumerate(signal):
+            rows.append((symbol, k, float(up), float(up + 1), float(draw.random()), 100.0, 101.0 if up else 99.0))
+    df = spark.createDataFrame(rows, "symbol string, _pos long, a double, b double, c double, close_y double, next_close double")
+    part = F.when(F.col("_pos") < 560, "fit").otherwise("holdout")
+    return df.withColumns({"date": F.timestamp_seconds("_pos").cast("timestamp_ntz"), "_nrows": F.lit(700), "split": F.lit("train"), "part": part}).persist()
+
+
+@pytest.fixture
+def planted_jobs(spark, pair_table, monkeypatch):
+    folder = shared_dir(spark, uuid.uuid4().hex)
+    monkeypatch.setattr(plans, "pair_rows", lambda *_: pair_table)
+    monkeypatch.setattr(plans, "run_dir", lambda _, __, name: f"{folder}/{name}")
+
+
+def test_feature_sets_are_compared_on_each_fold(spark, planted_jobs):
+    rows = plans.feature_set_comparison(spark, "").collect()
+    found = {(r.symbol, r.feature_set, r.fold): r for r in rows}
+    assert len(rows) == len(found) == 2 * 4 * 3
+    for symbol in ("A_USDT", "B_USDT"):
+        for fold in range(3):
+            every, pruned, close, naive = (found[symbol, kind, fold] for kind in ("all", "decorrelated", "close_only", "baseline"))
+            assert (every.n_features, pruned.n_features, close.n_features, naive.n_features) == (4, 3, 1, 0)
+            assert math.isclose(naive.rmse, 0.01) and max(every.rmse, pruned.rmse) < 0.002 < close.rmse
+
+
+def test_walk_forward_errors_are_those_of_the_ratio(spark, planted_jobs):
+    rows = plans.walk_forward_ratio_regression(spark, "").collect()
+    assert len(rows) == 6 and all((r.n_train, r.n_valid) == (400, 100) and r.rmse < 0.002 and math.isclose(r.baseline_rmse, 0.01) for r in rows)
+    trees = plans.fit_regressor(spark, "").select("n_trees").collect()
+    assert len(trees) == 6 and min(trees)[0] > 20
+
+
+def test_sequences_predict_the_row_after_their_window(spark, planted_jobs, pair_table):
+    rows = plans.sequence_return_regression(spark, "").collect()
+    # The label lies one row past the window, so nothing in it tells the direction.
+    assert [(r.n_train, r.n_test) for r in rows] == [(559, 140)] * 2
+    assert all(80 < r.rmse < 160 for r in rows)
+
+
+def test_direction_models_of_all_pairs(spark, planted_jobs):
+    rows = plans.per_symbol_direction_models(spark, "").collect()
+    assert [(r.n_fit, r.n_holdout, r.auc, r.precision_1, r.recall_1) for r in rows] == [(560, 140, 1.0, 1.0, 1.0)] * 2
+    again = plans.save_model(spark, "").collect()
+    assert [(r.n_rows, r.n_identical) for r in again] == [(140, 140)] * 2
+
+
 def test_choice_of_weighting_ignores_test_rows(spark):
     held = [("A", f, "holdout", t, s) for f in (0.5, 1.0) for t, s in ((1, 0.9), (0, 0.1))]
     valid = [("A", 0.5, "valid", 1, 0.95), ("A", 0.5, "valid", 1, 0.2), ("A", 1.0, "valid", 1, 0.95), ("A", 1.0, "valid", 1, 0.9)]

@@ -8,6 +8,7 @@ from ohlcspark.operators import metrics as m
 from ohlcspark.operators import prep
 from ohlcspark.operators import selection as sel
 from ohlcspark.operators import splits as spl
+from ohlcspark.operators import summary as summ
 
 
 def scored(spark, scores, targets, model="m", symbol="S"):
@@ -129,3 +130,62 @@ def test_select_features_by_family_and_horizon():
     assert sel.select_features(cols, family="MOM", horizon="ST") == ["MOM_ATR_ST_x"]
     assert sel.select_features(cols, horizon="LT") == ["MOM_ATR_LT_y", "MA_SMA_daily_LT_x"]
     assert sel.select_features(cols, include=["close_x"]) == ["close_x"]
+
+
+def forecasts(spark, rows):
+    return spark.createDataFrame([("m", "S", *r) for r in rows], "model_id string, symbol string, fold int, actual double, value double")
+
+
+def test_errors_pooled_and_by_fold(spark):
+    df = forecasts(spark, [(0, 1.0, 1.0), (0, 2.0, 4.0), (1, 5.0, 2.0), (None, 0.0, 9.0)])
+    pooled = m.regression_error(df.filter("fold is not null")).first()
+    assert (pooled.n, pooled.mse) == (3, 13 / 3) and math.isclose(pooled.rmse, math.sqrt(13 / 3))
+    by_fold = m.mean_fold_error(df).first()
+    assert by_fold.n_folds == 2 and math.isclose(by_fold.mean_rmse, (math.sqrt(2) + 3) / 2)
+
+
+def test_signals_at_a_threshold(spark):
+    df = m.apply_threshold(scored(spark, [0.5, 0.49, 0.9, 0.2, 0.6], [1, 1, 0, 0, 1]), 0.5)
+    assert sorted((r.score, r.signal) for r in df.collect()) == [(0.2, 0), (0.49, 0), (0.5, 1), (0.6, 1), (0.9, 1)]
+    right = m.accuracy(df).first()
+    assert (right.n, right.accuracy) == (5, 0.6)
+    quality = m.signal_quality(df).first()
+    assert (quality.tp, quality.fp) == (2, 1)
+    assert math.isclose(quality.false_signal_pct, 100 / 3) and math.isclose(quality.caught_pct, 200 / 3)
+    none = m.signal_quality(m.apply_threshold(scored(spark, [0.1], [0]), 0.5)).first()
+    assert (none.tp, none.fp, none.false_signal_pct, none.caught_pct) == (0, 0, None, None)
+
+
+def test_precision_recall_points_and_their_choices(spark):
+    # Two rises share the score 0.7; a later miss lowers precision at the same recall.
+    pr = m.pr_curve(m.score_counts(scored(spark, [0.9, 0.7, 0.7, 0.5, 0.4], [1, 1, 1, 0, 1])))
+    points = {r.threshold: (r.precision, r.recall) for r in pr.collect()}
+    assert points == {0.9: (1.0, 0.25), 0.7: (1.0, 0.75), 0.5: (0.75, 0.75), 0.4: (0.8, 1.0)}
+    assert m.threshold_at_recall(pr, 0.7).first().threshold == 0.7
+    assert m.threshold_at_recall(pr, 0.85).first().threshold == 0.4
+    best = m.precision_at_recall_floor(pr, 0.2).first()
+    assert (best.threshold, best.precision, best.recall) == (0.7, 1.0, 0.75)
+    only_falls = m.pr_curve(m.score_counts(scored(spark, [0.9], [0])))
+    assert m.threshold_at_recall(only_falls).count() == 0 and only_falls.first().recall is None
+
+
+def test_histogram_closes_its_last_bin_and_leaves_out_empty_ones(spark):
+    df = spark.createDataFrame([("S", v) for v in (0.0, 1.0, 1.9, 9.0, 10.0, None)] + [("T", 3.0), ("T", 3.0)], "symbol string, x double")
+    found = summ.histogram(df, "x", 5).orderBy("symbol", "bin").collect()
+    assert [tuple(r) for r in found] == [("S", 1, 0.0, 2.0, 3), ("S", 5, 8.0, 10.0, 2), ("T", 1, 3.0, 3.0, 2)]
+
+
+def test_positive_share_does_not_count_zero(spark):
+    found = summ.positive_share(forecasts(spark, [(None, 0.0, v) for v in (-1.0, 0.0, 2.0, 3.0)])).first()
+    assert (found.n, found.share_positive) == (4, 0.5)
+
+
+def test_fixed_class_weights(spark):
+    df = spark.createDataFrame([(0,), (1,), (None,)], "target int")
+    assert {r.target: r.weight for r in prep.fixed_class_weights(df).collect()} == {0: 1.0, 1: 0.75, None: None}
+
+
+def test_most_important_features_break_ties_by_name(spark):
+    df = spark.createDataFrame([("S", "b", 30.0), ("S", "a", 30.0), ("S", "c", 40.0), ("T", "z", 100.0)], "symbol string, feature string, importance double")
+    found = [tuple(r) for r in m.top_k(df, 2).orderBy("symbol", "rank").collect()]
+    assert found == [("S", 1, "c", 40.0), ("S", 2, "a", 30.0), ("T", 1, "z", 100.0)]
