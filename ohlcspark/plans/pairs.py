@@ -12,7 +12,8 @@ For every traded pair S the steps are, in this order:
 
 All pairs run in one plan keyed by ``(symbol, leg)``; nothing loops over pairs on the driver.
 The benchmark copies are made by an equi-join of the benchmark's candles with one row per
-(pair, day) of the pair's span, so no step pairs rows without a key.
+(pair, day) of the pair's span, in buckets of a few pairs, so no step pairs rows without a key and
+no day becomes a hot key.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ohlcspark.functions.series import Layout, finish, layout, with_position
+from ohlcspark.functions.series import Layout, finish, layout, materialize, with_position
 from ohlcspark.operators import features as feat
 from ohlcspark.operators import splits as spl
 from ohlcspark.plans.common import BENCHMARK, OHLCV, block_rows, candles
@@ -30,6 +31,7 @@ from ohlcspark.sources.klines import DAY, day_index
 from ohlcspark.sources.tables import table_path
 
 LEGS = ("benchmark", "traded")
+BUCKET_PAIRS = 8
 SUFFIX = {"benchmark": "_x", "traded": "_y"}
 
 
@@ -58,15 +60,20 @@ def align(c: DataFrame, spans: DataFrame, benchmark: str = BENCHMARK, cols=OHLCV
     """Both legs of every pair, clipped to the pair's span: (symbol, leg, date, cols, _day).
 
     ``c`` holds clean candles with the ``_day`` column. The benchmark leg is the benchmark's
-    candles joined to the (pair, day) rows of each span, an equi-join on the day.
+    candles joined to the (pair, day) rows of each span. Pairs are dealt into buckets, and the
+    benchmark is repeated for each, so that the join has more keys the more pairs there are.
     """
     c = c.select("symbol", "date", *cols, DAY)
+    spans = materialize(spans)
+    buckets = max(1, -(-spans.count() // BUCKET_PAIRS))
     in_span = F.col("date").between(F.col("lo"), F.col("hi"))
     traded = (c.filter(F.col("symbol") != benchmark).join(spans, "symbol")
               .filter(in_span).withColumn("leg", F.lit("traded")))
-    days = spans.select("symbol", "lo", "hi",
+    days = spans.select("symbol", "lo", "hi", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int").alias("_bucket"),
                         F.explode(F.sequence(day_index("lo"), day_index("hi"))).alias(DAY))
-    bench = (c.filter(F.col("symbol") == benchmark).drop("symbol").join(days, DAY)
+    repeated = c.filter(F.col("symbol") == benchmark).drop("symbol").withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    bench = (repeated.join(days, [DAY, "_bucket"])
              .filter(in_span).withColumn("leg", F.lit("benchmark")))
     out = ["symbol", "leg", "date", *cols, DAY]
     return traded.select(*out).unionByName(bench.select(*out))
