@@ -11,13 +11,11 @@ from __future__ import annotations
 
 import math
 import os
-import re
 import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +25,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ohlcspark.llm.text import Texts, slices
 from ohlcspark.session import shared_dir
 
 BLOCK_IDS = 1 << 18
 KEPT_WORDS = 600_000
-KEPT_CHARS = 64
+KEPT_IDS = 8_000_000
 END_ID = 1
-SEPARATORS = re.compile("[\x1c-\x1f]")
-LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
+# Words and gaps on which it shows whether a vocabulary treats words apart.
+PROBES = ("a", "Of", "it's", "'s", "7", "x.", "(", "\u0301", "\u6f22")
+GAPS = (" ", "\n", " \t ")
 SCHEMA = "part int, start long, doc_ids array<long>, ends array<long>, packed binary"
 
 
 def pack_bits(ids: np.ndarray, width: int) -> bytes:
-    """Store each id in ``width`` bits."""
-    bits = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
-    return np.packbits(bits.reshape(-1), bitorder="little").tobytes()
+    """Store each id in ``width`` bits; eight ids fill ``width`` bytes."""
+    groups = np.zeros((-(-len(ids) // 8), 8), np.uint64)
+    groups.reshape(-1)[: len(ids)] = ids
+    packed = np.zeros((len(groups), width + 4), np.uint8)
+    for k in range(8):
+        byte, bit = divmod(k * width, 8)
+        value = groups[:, k] << np.uint64(bit)
+        for j in range((bit + width + 7) // 8):
+            packed[:, byte + j] |= (value >> np.uint64(8 * j)).astype(np.uint8)
+    return packed[:, :width].tobytes()[: -(-len(ids) * width // 8)]
 
 
 def unpack_bits(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
@@ -55,38 +62,59 @@ def unpack_bits(packed: bytes, width: int, first: int, count: int) -> np.ndarray
 
 
 class WordEncoder:
-    """The tokenizers library over texts whose words repeat: each different word is encoded once.
+    """The tokenizers library over many texts, in which each different word is encoded once.
 
-    Holds for lower-case vocabularies that drop white space and join nothing across it, nor letters
-    with punctuation. Texts with separator controls (0x1C to 0x1F), which Python splits at and the
-    library does not, are encoded whole.
+    Words are what white space parts. That holds for vocabularies that drop white space and join nothing
+    across it; :attr:`by_word` tells whether this one does. With any other, whole texts are encoded.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian 32-bit integers."""
-        cut = [[text] if SEPARATORS.search(text) else text.encode().translate(LOWER).decode().split() for text in texts]
-        used = set().union(*cut)
-        new = used.difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known, new = {}, used
-        stems = {word: stem for word in new if (stem := word.rstrip(punctuation)) != word and stem.isalnum()}
-        parts = {part for word, stem in stems.items() for part in (stem, word[len(stem) :])}
-        plain = list(new.difference(stems).union(parts).difference(self.known))
-        for k in range(0, len(plain), 4096):
-            self.known.update(zip(plain[k : k + 4096], self._ids(plain[k : k + 4096])))
-        self.known.update((word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in stems.items())
-        out = [b"".join(map(self.known.__getitem__, words)) for words in cut]
-        for word in [word for word in new | parts if len(word) > KEPT_CHARS]:
-            self.known.pop(word, None)
-        return out
+        self.by_word = all(
+            np.array_equal(whole, np.concatenate([left, right]))
+            for whole, left, right in (map(self._ids, ([a + gap + b], [a], [b])) for a in PROBES for b in PROBES for gap in GAPS))
+        self._forget()
+
+    def _forget(self) -> None:
+        # Place of each word's hash, and where its ids lie.
+        self.known, self.ids, self.ends = {}, array("I"), array("q", [0])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        return np.array([i for ids in self._encode(texts) for i in ids], np.uint32)
+
+    def _places(self, texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where the words are known from; new ones are encoded first."""
+        if len(self.known) + len(hashes) > KEPT_WORDS or len(self.ids) > KEPT_IDS:
+            self._forget()
+        listed = hashes.tolist()
+        new = [k for k, h in enumerate(listed) if h not in self.known]
+        body = texts.data.tobytes()
+        for k in range(0, len(new), 4096):
+            part = new[k : k + 4096]
+            for at, ids in zip(part, self._encode([body[starts[i] : ends[i]].decode() for i in part])):
+                self.known[listed[at]] = len(self.ends) - 1
+                self.ids.extend(ids)
+                self.ends.append(len(self.ids))
+        return np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many each text has."""
+        if not self.by_word:
+            body = texts.data.tobytes()
+            found = self._encode([body[a:b].decode() for a, b in zip(texts.offsets, texts.offsets[1:])])
+            return np.array([i for ids in found for i in ids], np.uint32), np.array(list(map(len, found)), np.int64)
+        starts, ends, owner = texts.words()
+        hashes, first, word = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
+        place = self._places(texts, hashes, starts[first], ends[first])[word]
+        edges = np.frombuffer(self.ends, np.int64)
+        begin, size = edges[place], edges[place + 1] - edges[place]
+        done = np.r_[0, np.cumsum(size)]
+        at = np.arange(done[-1]) + np.repeat(begin - done[:-1], size)
+        return np.frombuffer(self.ids, np.uint32)[at], np.diff(done[np.searchsorted(owner, np.arange(len(texts) + 1))])
 
 
 @lru_cache(maxsize=2)
@@ -108,30 +136,29 @@ def write_token_table(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     over parts by ranges of doc_id. A block is closed once it holds BLOCK_IDS ids, so only a very
     long document makes a larger one.
     """
-    width, tail = id_bits(vocabulary), np.array([end_id], "<u4").tobytes()
+    width = id_bits(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = word_encoder(vocabulary), TaskContext.get().partitionId()
-        start, doc_ids, pieces, held = 0, [], [], 0
+        start, doc_ids, pieces, sizes, held = 0, [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(pieces), "<u4")
-            ends = np.cumsum([len(piece) // 4 for piece in pieces])
-            values = [[part], [start], [doc_ids], [ends], [pack_bits(ids, width)]]
+            values = [[part], [start], [np.concatenate(doc_ids)], [np.cumsum(np.concatenate(sizes))], [pack_bits(np.concatenate(pieces), width)]]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
             return pa.record_batch(list(map(pa.array, values, kinds)), ["part", "start", "doc_ids", "ends", "packed"])
 
         for batch in batches:
-            for k in range(0, batch.num_rows, 512):
-                rows = batch.slice(k, 512)
-                found = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
-                for doc_id, ids in zip(rows.column(0).to_pylist(), found):
-                    doc_ids.append(doc_id)
-                    pieces.append(ids + tail)
-                    held += len(pieces[-1]) // 4
-                    if held >= BLOCK_IDS:
-                        yield block()
-                        start, doc_ids, pieces, held = start + held, [], [], 0
+            for first, end, texts in slices(batch.column(1)):
+                ids, size = encoder.encode(texts)
+                closed = np.full(len(ids) + len(size), end_id, np.uint32)
+                closed[np.arange(len(ids)) + np.repeat(np.arange(len(size)), size)] = ids
+                doc_ids.append(np.array(batch.column(0)[first:end].to_pylist(), object))
+                pieces.append(closed)
+                sizes.append(size + 1)
+                held += len(closed)
+                if held >= BLOCK_IDS:
+                    yield block()
+                    start, doc_ids, pieces, sizes, held = start + held, [], [], [], 0
         if pieces:
             yield block()
 

@@ -8,12 +8,13 @@ from itertools import combinations
 from urllib.parse import urljoin
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ohlcspark.llm import bpe, chat, graph, language, minhash, packing, passages, quality, simhash, suffixes, token_files, urls
+from ohlcspark.llm import bpe, chat, graph, language, minhash, packing, passages, quality, simhash, suffixes, text, token_files, urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, anchor string, part int"
@@ -271,6 +272,24 @@ def test_empty_tables(spark):
     assert packing.pack(packing.byte_lengths(none), "n_tokens").count() == 0
 
 
+@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_token_ids_equal_those_of_the_library(name, by_word):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    draw = random.Random(9)
+    parts = ["The", "QUICK", "don't", "'s", "x2", "3.14", "(a)", "ΟΔΟΣ", "ΟΔΟΣ.", "É", "E\u0301", "\u0301", "漢字", "\u00a0", "\u3000b", "\x1c", "\x85", "<|endoftext|>", "--", "İ"]
+    gaps = [" ", "  ", "\n", "\t", "\r\n", "\x0b", "", ""]
+    texts = ["", "a" * 30_000, *["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randrange(60))) for _ in range(300)]]
+    assert encoder.by_word == by_word
+    for _ in range(2):
+        ids, sizes = [], []
+        for _, _, some in text.slices(pa.array(texts), 4000):
+            for found, into in zip(encoder.encode(some), (ids, sizes)):
+                into.extend(found.tolist())
+        whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert sizes == list(map(len, whole)) and ids == [i for one in whole for i in one]
+
+
 def test_token_table_of_no_or_one_document(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
