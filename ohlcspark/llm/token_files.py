@@ -16,6 +16,8 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import product
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,12 @@ END_ID = 1
 # Words and gaps on which it shows whether a vocabulary treats words apart.
 PROBES = ("a", "Of", "it's", "'s", "7", "x.", "(", "\u0301", "\u6f22")
 GAPS = (" ", "\n", " \t ")
+STEMS = ("a", "Of", "it's", "7", "\u00e9a")
+TAILS = (".", "'", "...", "!)", "\"", "<|")
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_SIGN, _PLAIN = (np.isin(np.arange(256), list(signs.encode())) for signs in (punctuation, ascii_letters + digits))
 SCHEMA = "part int, start long, doc_ids array<long>, ends array<long>, packed binary"
 
 
@@ -61,11 +69,22 @@ def unpack_bits(packed: bytes, width: int, first: int, count: int) -> np.ndarray
     return (value >> (at & 7).astype(np.uint64) & np.uint64((1 << width) - 1)).astype(np.uint32)
 
 
+def _parts(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of each word, closing punctuation apart."""
+    starts, ends, _ = texts.words()
+    stem = np.maximum.accumulate(np.where(_SIGN[texts.data], -1, np.arange(len(texts.data))))[ends - 1]
+    cuts = (stem + 1)[(stem >= starts) & (stem + 1 < ends) & _PLAIN[texts.data[stem]]]
+    starts, ends = (np.sort(np.r_[edges, cuts], kind="stable") for edges in (starts, ends))
+    return starts, ends, np.searchsorted(texts.offsets, starts, side="right") - 1
+
+
 class WordEncoder:
     """The tokenizers library over many texts, in which each different word is encoded once.
 
-    Words are what white space parts. That holds for vocabularies that drop white space and join nothing
-    across it; :attr:`by_word` tells whether this one does. With any other, whole texts are encoded.
+    Words are what white space parts, and punctuation that ends a word after an ASCII letter or digit is
+    one of its own. That holds for vocabularies that drop white space and join nothing across these
+    places; :attr:`by_word` tells whether this one does. With any other, whole texts are encoded.
+    Where capitals make no difference, they are not told apart either.
     """
 
     def __init__(self, vocabulary: str):
@@ -73,7 +92,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.by_word = all(
             np.array_equal(whole, np.concatenate([left, right]))
-            for whole, left, right in (map(self._ids, ([a + gap + b], [a], [b])) for a in PROBES for b in PROBES for gap in GAPS))
+            for whole, left, right in (map(self._ids, ([a + gap + b], [a], [b])) for a, b, gap in [
+                *product(PROBES, PROBES, GAPS), *product(STEMS, TAILS, [""])]))
+        self.lower = _LOWER if np.array_equal(self._ids([ascii_uppercase]), self._ids([ascii_lowercase])) else np.arange(256, dtype=np.uint8)
         self._forget()
 
     def _forget(self) -> None:
@@ -107,7 +128,8 @@ class WordEncoder:
             body = texts.data.tobytes()
             found = self._encode([body[a:b].decode() for a, b in zip(texts.offsets, texts.offsets[1:])])
             return np.array([i for ids in found for i in ids], np.uint32), np.array(list(map(len, found)), np.int64)
-        starts, ends, owner = texts.words()
+        texts = Texts(self.lower[texts.data], texts.offsets)
+        starts, ends, owner = _parts(texts)
         hashes, first, word = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)
         place = self._places(texts, hashes, starts[first], ends[first])[word]
         edges = np.frombuffer(self.ends, np.int64)
