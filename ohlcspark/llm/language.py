@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from ohlcspark.llm.text import Texts, slices
 
 SAMPLE_ROWS = 1_000
-SAMPLE_BYTES = 20_000
 DEPTH = 3
 UNKNOWN = "und"
 
@@ -122,11 +121,10 @@ def build_model(counts) -> LanguageModel:
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
     """Fit one model for each language on about ``sample_rows`` labelled texts of it.
 
-    ``docs`` has doc_id, text and lang. Rows without a text or language are left out, and so are
-    texts over SAMPLE_BYTES bytes, which bounds the sample; the rows are chosen by a hash of doc_id.
-    Returns None if no row is left.
+    ``docs`` has doc_id, text and lang. Rows without a text or language are left out; the rows are chosen
+    by a hash of doc_id, whatever the length of their texts. Returns None if no row is left.
     """
-    usable = docs.filter("text != '' and lang is not null").filter(F.octet_length("text") <= SAMPLE_BYTES)
+    usable = docs.filter("text != '' and lang is not null")
     sizes = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     if not sizes:
         return None

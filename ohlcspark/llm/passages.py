@@ -327,7 +327,8 @@ def _spans_to_compare(texts: DataFrame, copies: DataFrame, parts: int) -> DataFr
 def remove_repeats(docs: DataFrame, carry: Sequence[str] = (), whole_characters: bool = False) -> DataFrame:
     """Take out every byte covered by a LENGTH-byte string that a document with a smaller id has, too.
 
-    ``docs`` has unique doc_id and text. Returns (doc_id, kept, n_removed, spans): the bytes that
+    ``docs`` has doc_id and text. Rows with the same doc_id are one document, and each of them comes back;
+    rows without a doc_id are left out, for nothing tells which document came first. Returns (doc_id, kept, n_removed, spans): the bytes that
     remain, how many went, and the ranges removed. Strings are judged on the input, repeats inside
     one document stay, and a null text is empty. Columns named in ``carry`` follow as ``carried_0``,
     ``carried_1`` and so on; they ride along with the text, which spares a later join. With ``whole_characters``,
@@ -335,10 +336,10 @@ def remove_repeats(docs: DataFrame, carry: Sequence[str] = (), whole_characters:
     one goes as a whole, if it has LENGTH bytes, without being compared piece by piece.
     """
     along = [f"carried_{k}" for k in range(len(carry))]
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *[F.col(c).alias(a) for c, a in zip(carry, along)])
+    texts = docs.filter("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *[F.col(c).alias(a) for c, a in zip(carry, along)])
     digests = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
+    copies = digests.join(firsts, "digest").filter("doc_id > first").select("doc_id", F.lit(True).alias("copy")).distinct()
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (_spans_to_compare(texts, copies, parts)
              .repartition(parts, "anchor").sortWithinPartitions("anchor")

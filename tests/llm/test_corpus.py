@@ -71,6 +71,13 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert cleaned.columns == table(spark, texts).columns and cleaned.count() == len(texts)
 
 
+def test_repeated_rows_come_back_as_often_as_they_went_in(spark):
+    passage = "a passage of well over fifty bytes that both documents hold in full "
+    rows = [(1, passage), (2, passage), (2, passage), (2, passage), (None, passage), (3, "x" + passage)]
+    found = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.kept) for r in found) == [(1, passage.encode()), (2, b""), (2, b""), (2, b""), (3, b"x")]
+
+
 def test_no_task_compares_all_texts_with_a_common_passage(spark, monkeypatch):
     draw = random.Random(3)
     own = ["".join(draw.choices("abcdefgh ", k=120)) for _ in range(400)]
@@ -243,6 +250,13 @@ def test_byte_pairs_equal_the_library(spark, texts):
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text) and row.decoded == text.encode()
 
 
+def test_a_language_with_only_long_texts_is_learned(spark):
+    rows = [(k, ("abba ada " if k % 2 else "zuzu yoyo ") * 4000, "aa" if k % 2 else "zz") for k in range(6)]
+    docs = spark.createDataFrame([*rows, (6, "yoyo zuzu", None), (7, "ada", None)], "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(docs, language.train(docs)).collect()}
+    assert found == {k: "aa" if k % 2 else "zz" for k in range(8)}
+
+
 def test_token_table_round_trip(spark, texts, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         vocabulary = file.read()
