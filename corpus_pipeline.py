@@ -30,8 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents without a letter and those that no language clearly fits; ``lang`` becomes the one found."""
     found = language.identify(docs, language.train(docs))
     clear = found.filter((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    best = clear.groupBy("doc_id").agg(F.max(F.struct("score", "lang_pred")).alias("best"))
-    return docs.join(best, "doc_id").withColumn("lang", F.col("best.lang_pred")).select(docs.columns)
+    best = clear.groupBy("doc_id").agg(F.max(F.struct("score", "lang_pred"))["lang_pred"].alias("lang"))
+    return docs.drop("lang").join(best, "doc_id").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

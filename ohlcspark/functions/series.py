@@ -29,7 +29,8 @@ NROWS = "_nrows"
 BLK = "_blk"
 CORE = "_core"
 
-DEFAULT_BLOCK_ROWS = 1 << 20
+# Windows over a block cost far more than moving it, so blocks are cut small enough to share out.
+DEFAULT_BLOCK_ROWS = 1 << 14
 # Windows longer than this use a difference of running sums instead of re-aggregating the frame.
 LONG_FRAME = 128
 
@@ -87,12 +88,14 @@ def layout(df: DataFrame, keys=("symbol",), before: int = 0, after: int = 0,
     if after > 0:
         copies.append(F.when((off < after) & (blk > 0), F.struct((blk - 1).alias("b"), F.lit(False).alias("c"))))
     arr = F.filter(F.array(*copies), lambda x: x.isNotNull())
+    # A stated number of partitions is kept; by size alone, small tables would end up in a few slow tasks.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = (
         df.withColumn("_copy", F.explode(arr))
         .withColumn(BLK, F.col("_copy.b"))
         .withColumn(CORE, F.col("_copy.c"))
         .drop("_copy")
-        .repartition(*keys, BLK)
+        .repartition(parts, *keys, BLK)
     )
     return out, Layout(keys, b, int(before), int(after))
 

@@ -191,6 +191,24 @@ def add_stoch_rsi(df: DataFrame, lay: Layout, periods, rsi_names=None, names=Non
     return run_plans(df, lay, [stoch_rsi_plan(lay, periods, rsi_names, names, with_rsi=not have)])
 
 
+def halo_causal_stoch_rsi(n): return 2 * n - 1
+
+
+def add_causal_stoch_rsi(df: DataFrame, lay: Layout, periods, names=None, still: float = 1e-6) -> DataFrame:
+    """n-row mean of (rsi - m) / (M - m), with m, M the extremes of the last n rows' rsi_n.
+
+    No value sees a later row, unlike :func:`add_stoch_rsi`. Where the RSI moves by less than ``still``
+    over the n rows there is no value.
+    """
+    names = names or {n: f"stoch_rsi_{n}" for n in periods}
+    rsi = {n: f"_causal_rsi{n}" for n in periods}
+    df = add_rsi(df, lay, periods, names=rsi)
+    spread = {n: (rolling_min(rsi[n], lay, n), rolling_max(rsi[n], lay, n)) for n in periods}
+    df = df.withColumns({f"_s{n}": F.when(hi - lo >= still, (F.col(rsi[n]) - lo) / (hi - lo)) for n, (lo, hi) in spread.items()})
+    df = df.withColumns({names[n]: rolling_mean(f"_s{n}", lay, n) for n in periods})
+    return df.drop(*rsi.values(), *[f"_s{n}" for n in periods])
+
+
 def add_mfi(df: DataFrame, lay: Layout, periods, names=None) -> DataFrame:
     """100 P / (P + N) of typical-price money flow over n rows."""
     names = names or {n: f"mfi_{n}" for n in periods}

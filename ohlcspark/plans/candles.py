@@ -24,8 +24,9 @@ def ingest_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = kl.read_raw_klines(spark, kl.raw_kline_paths(base_dir))
     kl.write_rejects(kl.kline_rejects(raw), output_dir(spark, base_dir, "ingest_rejects"))
     path = output_dir(spark, base_dir, "candles")
-    kl.write_candle_table(kl.clean_candles(raw), path)
-    return kl.read_candle_table(spark, path)
+    clean = kl.clean_candles(raw)
+    kl.write_candle_table(clean, path)
+    return kl.read_candle_table(spark, path, clean.schema)
 
 
 def kline_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,6 +136,13 @@ def stoch_rsi(spark, base_dir):
                          [f"stoch_rsi_{n}" for n in STOCH_PERIODS], inputs=["close"])
 
 
+def causal_stoch_rsi(spark, base_dir):
+    """Stochastic RSI without sight of later candles, for models that score live."""
+    return indicator_job(spark, base_dir, ind.halo_causal_stoch_rsi(max(STOCH_PERIODS)),
+                         lambda d, l: ind.add_causal_stoch_rsi(d, l, STOCH_PERIODS),
+                         [f"stoch_rsi_{n}" for n in STOCH_PERIODS], inputs=["close"])
+
+
 def mfi(spark, base_dir):
     return indicator_job(spark, base_dir, max(MFI_PERIODS), lambda d, l: ind.add_mfi(d, l, MFI_PERIODS),
                          [f"mfi_{n}" for n in MFI_PERIODS])

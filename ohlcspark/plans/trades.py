@@ -16,8 +16,9 @@ def ingest_trades(spark: SparkSession, base_dir: str) -> DataFrame:
     table partitioned by symbol and day (an overwrite, so reruns give the same table)."""
     raw = tr.read_raw_trades(spark, table_path(base_dir, "trades"))
     path = output_dir(spark, base_dir, "trades")
-    tr.write_trade_table(tr.ingest_trades(raw), path)
-    return spark.read.parquet(path).select(*TRADE_COLUMNS)
+    clean = tr.ingest_trades(raw)
+    tr.write_trade_table(clean, path)
+    return spark.read.schema(clean.schema).parquet(path).select(*TRADE_COLUMNS)
 
 
 def build_candles_from_trades(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ohlcspark.functions.numeric import nan_to_null
 from ohlcspark.sources.tables import CANDLE_COLUMNS, KLINE_SCHEMA, check_schema, table_path
@@ -82,7 +83,7 @@ def write_candle_table(candles: DataFrame, path: str) -> None:
     The write overwrites the target as a whole, so a rerun or a restart after a failure
     leaves exactly the same table.
     """
-    (candles.select(*CANDLE_COLUMNS).repartition("symbol").sortWithinPartitions("symbol", "date")
+    (candles.select(*CANDLE_COLUMNS).repartition("symbol", day_index("date")).sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").partitionBy("symbol").parquet(path))
 
 
@@ -91,8 +92,9 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     rejects.write.mode("overwrite").partitionBy("reason").parquet(path)
 
 
-def read_candle_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CANDLE_COLUMNS)
+def read_candle_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The published table; the stated ``schema`` also serves one without rows, and keeps symbols text."""
+    return spark.read.schema(schema).parquet(path).select(*CANDLE_COLUMNS)
 
 
 def read_candles(raw: DataFrame, quote: str = "USDT") -> DataFrame:

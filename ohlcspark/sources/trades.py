@@ -32,7 +32,8 @@ def ingest_trades(raw: DataFrame) -> DataFrame:
 
 def write_trade_table(trades: DataFrame, path: str) -> None:
     """Publish the trade table partitioned by symbol and day; an overwrite makes reruns identical."""
-    (trades.withColumn("day", F.to_date("ts")).repartition("symbol", "day")
+    # A busy pair's day is dealt by hour, so that it is not left to one task.
+    (trades.withColumn("day", F.to_date("ts")).repartition("symbol", "day", F.hour("ts"))
      .sortWithinPartitions("ts", "trade_id")
      .write.mode("overwrite").partitionBy("symbol", "day").parquet(path))
 

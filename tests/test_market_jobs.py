@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from ohlcspark.operators import indicators as ind
 from ohlcspark.operators import prep
 from ohlcspark.plans import candles as cj
 from ohlcspark.plans import pairs as pj
@@ -139,3 +141,27 @@ def test_candles_from_trades_take_ties_by_trade_id(spark, tmp_path):
     assert found == [("A_USDT", minute(0), 10.0, 11.0, 9.0, 9.0, 6.0, 58.0, 3), ("A_USDT", minute(1), 8.0, 8.0, 8.0, 8.0, 1.0, 8.0, 1)]
     kept = tj.ingest_trades(spark, str(tmp_path))
     assert kept.count() == 4 and kept.filter("trade_id = 4").first().late_s == -55.0
+
+
+def test_empty_tables_are_ingested(spark, tmp_path):
+    for name, schema in (("klines", KLINE_SCHEMA), ("bench_klines", KLINE_SCHEMA), ("trades", TRADE_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert cj.ingest_klines(spark, str(tmp_path)).count() == 0 and tj.ingest_trades(spark, str(tmp_path)).count() == 0
+
+
+def test_causal_stochastic_rsi(spark, small_blocks):
+    spark.conf.set("ohlcspark.block_rows", "150")
+    draw = np.random.default_rng(11)
+    close = 100 + np.cumsum(draw.normal(size=400))
+    close[200:260] = close[200]
+    df = spark.createDataFrame([("A", minute(k), float(c)) for k, c in enumerate(close)], "symbol string, date timestamp_ntz, close double")
+    rows, lay = positioned(df, before=ind.halo_causal_stoch_rsi(14), block_rows=150)
+    found = finish(ind.add_causal_stoch_rsi(rows, lay, (5, 14))).orderBy("date").toPandas()
+    move = pd.Series(close).diff()
+    for n in (5, 14):
+        gain, loss = (side.where(move.notna()).ewm(alpha=1 / n).mean() for side in (move.clip(lower=0), -move.clip(upper=0)))
+        rsi = 100 * gain / (gain + loss)
+        low, high = rsi.rolling(n).min(), rsi.rolling(n).max()
+        scaled = ((rsi - low) / (high - low)).where(high - low >= 1e-6)
+        expected = pd.Series([scaled[k - n + 1 : k + 1].mean(skipna=False) if k >= n - 1 else np.nan for k in range(400)])
+        assert expected.isna().sum() > 30 and np.allclose(found[f"stoch_rsi_{n}"].astype(float), expected, atol=1e-6, equal_nan=True)
