@@ -16,7 +16,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
+from itertools import accumulate, chain, count, islice, product
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -31,6 +31,7 @@ from ohlcspark.llm.text import Texts, slices
 from ohlcspark.session import shared_dir
 
 BLOCK_IDS = 1 << 18
+ENCODED_BYTES = 1 << 21
 KEPT_WORDS = 600_000
 KEPT_IDS = 8_000_000
 END_ID = 1
@@ -116,10 +117,10 @@ class WordEncoder:
         body = texts.data.tobytes()
         for k in range(0, len(new), 4096):
             part = new[k : k + 4096]
-            for at, ids in zip(part, self._encode([body[starts[i] : ends[i]].decode() for i in part])):
-                self.known[listed[at]] = len(self.ends) - 1
-                self.ids.extend(ids)
-                self.ends.append(len(self.ids))
+            found = self._encode([body[a:b].decode() for a, b in zip(starts[part].tolist(), ends[part].tolist())])
+            self.known.update(zip(map(listed.__getitem__, part), count(len(self.ends) - 1)))
+            self.ends.extend(islice(accumulate(map(len, found), initial=self.ends[-1]), 1, None))
+            self.ids.extend(chain.from_iterable(found))
         return np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +171,7 @@ def write_token_table(docs: DataFrame, vocabulary: str, path: str, end_id: int =
             return pa.record_batch(list(map(pa.array, values, kinds)), ["part", "start", "doc_ids", "ends", "packed"])
 
         for batch in batches:
-            for first, end, texts in slices(batch.column(1)):
+            for first, end, texts in slices(batch.column(1), ENCODED_BYTES):
                 ids, size = encoder.encode(texts)
                 closed = np.full(len(ids) + len(size), end_id, np.uint32)
                 closed[np.arange(len(ids)) + np.repeat(np.arange(len(size)), size)] = ids
