@@ -16,7 +16,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, count, islice, product
+from itertools import chain, count, product
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -36,10 +36,12 @@ KEPT_WORDS = 600_000
 KEPT_IDS = 8_000_000
 END_ID = 1
 # Words and gaps on which it shows whether a vocabulary treats words apart.
-PROBES = ("a", "Of", "it's", "'s", "7", "x.", "(", "\u0301", "\u6f22")
+PROBES = ("a", "Of", "it's", "'s", "7", "x.", "(", "\u0301", "\u6f22", "\x01")
 GAPS = (" ", "\n", " \t ")
 STEMS = ("a", "Of", "it's", "7", "\u00e9a")
 TAILS = (".", "'", "...", "!)", "\"", "<|")
+# New words are encoded as one text, each closed by this word.
+MARK = "\x01"
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -91,7 +93,8 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
-        self.by_word = all(
+        self.mark = self._ids([MARK])
+        self.by_word = len(self.mark) == 1 and all(
             np.array_equal(whole, np.concatenate([left, right]))
             for whole, left, right in (map(self._ids, ([a + gap + b], [a], [b])) for a, b, gap in [
                 *product(PROBES, PROBES, GAPS), *product(STEMS, TAILS, [""])]))
@@ -106,7 +109,17 @@ class WordEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _ids(self, texts: list[str]) -> np.ndarray:
-        return np.array([i for ids in self._encode(texts) for i in ids], np.uint32)
+        return np.fromiter(chain.from_iterable(self._encode(texts)), np.uint32)
+
+    def _word_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words in a row, and how many each word has."""
+        ids = self._ids([f" {MARK} ".encode().join([*words, b""]).decode()])
+        marks = np.flatnonzero(ids == self.mark)
+        if len(marks) == len(words):
+            return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        # A word that holds the mark itself: encode each on its own.
+        found = self._encode([word.decode() for word in words])
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     def _places(self, texts: Texts, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where the words are known from; new ones are encoded first."""
@@ -117,10 +130,10 @@ class WordEncoder:
         body = texts.data.tobytes()
         for k in range(0, len(new), 4096):
             part = new[k : k + 4096]
-            found = self._encode([body[a:b].decode() for a, b in zip(starts[part].tolist(), ends[part].tolist())])
+            ids, sizes = self._word_ids([body[a:b] for a, b in zip(starts[part].tolist(), ends[part].tolist())])
             self.known.update(zip(map(listed.__getitem__, part), count(len(self.ends) - 1)))
-            self.ends.extend(islice(accumulate(map(len, found), initial=self.ends[-1]), 1, None))
-            self.ids.extend(chain.from_iterable(found))
+            self.ends.frombytes((self.ends[-1] + np.cumsum(sizes, dtype=np.int64)).tobytes())
+            self.ids.frombytes(ids.tobytes())
         return np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -128,7 +141,7 @@ class WordEncoder:
         if not self.by_word:
             body = texts.data.tobytes()
             found = self._encode([body[a:b].decode() for a, b in zip(texts.offsets, texts.offsets[1:])])
-            return np.array([i for ids in found for i in ids], np.uint32), np.array(list(map(len, found)), np.int64)
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
         texts = Texts(self.lower[texts.data], texts.offsets)
         starts, ends, owner = _parts(texts)
         hashes, first, word = np.unique(texts.hashes(starts, ends), return_index=True, return_inverse=True)

@@ -291,7 +291,7 @@ def test_token_ids_equal_those_of_the_library(name, by_word):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read())
     draw = random.Random(9)
-    parts = ["The", "QUICK", "don't", "'s", "x2", "3.14", "(a)", "ΟΔΟΣ", "ΟΔΟΣ.", "É", "E\u0301", "\u0301", "漢字", "\u00a0", "\u3000b", "\x1c", "\x85", "<|endoftext|>", "--", "İ"]
+    parts = ["The", "QUICK", "don't", "'s", "x2", "3.14", "(a)", "ΟΔΟΣ", "ΟΔΟΣ.", "É", "E\u0301", "\u0301", "漢字", "\u00a0", "\u3000b", "\x1c", "\x85", "<|endoftext|>", "--", "İ", "\x01", "a\x01"]
     gaps = [" ", "  ", "\n", "\t", "\r\n", "\x0b", "", ""]
     texts = ["", "a" * 30_000, *["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randrange(60))) for _ in range(300)]]
     assert encoder.by_word == by_word
