@@ -32,6 +32,10 @@ from pyspark.sql import types as T
 from ohlcspark.functions.series import BLK, CORE, POS, Layout, materialize
 
 
+# Windows whose deviations are taken at once.
+SPREAD_ROWS = 2048
+
+
 @dataclass(frozen=True)
 class Ewm:
     """One exponential mean: ``out = ewm(src, alpha)``.
@@ -46,6 +50,18 @@ class Ewm:
     skip: int = 0
 
 
+@dataclass(frozen=True)
+class Spread:
+    """``out`` = how far ``src`` lies from its mean over the last ``n`` rows, in mean absolute deviations.
+
+    Fewer rows at the start of a series count as they are; without any deviation the value is missing.
+    """
+
+    src: str
+    n: int
+    out: str
+
+
 def span_alpha(n: float) -> float:
     return 2.0 / (n + 1.0)
 
@@ -103,11 +119,60 @@ def _seeded(x: np.ndarray, a: float, m0: float, w0: float) -> np.ndarray:
     return filled
 
 
-def add_ewms(df: DataFrame, lay: Layout, specs: list[Ewm]) -> DataFrame:
-    """Add one column per spec; every row of every block (halo rows too) gets its exact value."""
+def spread(x: np.ndarray, n: int) -> np.ndarray:
+    """Values of a :class:`Spread`, a bounded number of windows at a time."""
+    out = np.full(len(x), np.nan)
+    frames = np.lib.stride_tricks.sliding_window_view(np.r_[np.full(n - 1, np.nan), x], n)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        for first in range(0, len(x), SPREAD_ROWS):
+            frame = frames[first : first + SPREAD_ROWS]
+            there = ~np.isnan(frame)
+            held = there.sum(axis=1)
+            middle = np.where(there, frame, 0.0).sum(axis=1) / held
+            width = np.where(there, np.abs(frame - middle[:, None]), 0.0).sum(axis=1) / held
+            out[first : first + SPREAD_ROWS] = np.where(width != 0, (frame[:, -1] - middle) / width, np.nan)
+    return out
+
+
+def add_ewms(df: DataFrame, lay: Layout, specs: list[Ewm | Spread]) -> DataFrame:
+    """Add one column per spec; every row of every block gets its exact value.
+
+    That goes for halo rows too, but a :class:`Spread` there only sees the halo.
+    """
     if not specs:
         return df
-    df = materialize(df)
+    spreads = [s for s in specs if isinstance(s, Spread)]
+    specs = [s for s in specs if isinstance(s, Ewm)]
+    bkeys = lay.block_keys
+    if specs:
+        df = _with_seeds(materialize(df), lay, specs)
+    seed_cols = [c for i in range(len(specs)) for c in (f"_sm{i}", f"_sw{i}")]
+    added = [s.out for s in [*specs, *spreads]]
+    out_schema = T.StructType([f for f in df.schema.fields if f.name not in seed_cols] + [T.StructField(c, T.DoubleType()) for c in added])
+    out_names = [f.name for f in out_schema.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(POS).reset_index(drop=True)
+        b = int(pdf[BLK].iloc[0])
+        for i, sp in enumerate(specs):
+            m0 = pdf[f"_sm{i}"].iloc[0]
+            w0 = pdf[f"_sw{i}"].iloc[0]
+            m0 = float("nan") if m0 is None or pd.isna(m0) else float(m0)
+            w0 = 0.0 if w0 is None or pd.isna(w0) else float(w0)
+            skip = sp.skip if b > 0 and lay.before > 0 else 0
+            x = pdf[sp.src].to_numpy(dtype="float64", na_value=np.nan)
+            vals = np.full(len(x), np.nan)
+            vals[skip:] = _seeded(x[skip:], sp.alpha, m0, w0)
+            pdf[sp.out] = vals
+        for sp in spreads:
+            pdf[sp.out] = spread(pdf[sp.src].to_numpy(dtype="float64", na_value=np.nan), sp.n)
+        return pdf[out_names]
+
+    return df.groupBy(*bkeys).applyInPandas(run, out_schema)
+
+
+def _with_seeds(df: DataFrame, lay: Layout, specs: list[Ewm]) -> DataFrame:
+    """Add the state of every mean where its block's recursion starts (passes 1 and 2)."""
     keys = list(lay.keys)
     bkeys = lay.block_keys
     block_rows, before = lay.block_rows, lay.before
@@ -181,25 +246,4 @@ def add_ewms(df: DataFrame, lay: Layout, specs: list[Ewm]) -> DataFrame:
 
     seeds = summaries.groupBy(*keys).applyInPandas(scan, seed_schema)
 
-    # Pass 3: the recursion inside each block, seeded.
-    joined = df.join(seeds, bkeys, "left")
-    out_schema = T.StructType(list(df.schema.fields) + [T.StructField(s.out, T.DoubleType()) for s in specs])
-    seed_cols = [c for i in range(len(specs)) for c in (f"_sm{i}", f"_sw{i}")]
-    out_names = [f.name for f in out_schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS).reset_index(drop=True)
-        b = int(pdf[BLK].iloc[0])
-        for i, sp in enumerate(specs):
-            m0 = pdf[f"_sm{i}"].iloc[0]
-            w0 = pdf[f"_sw{i}"].iloc[0]
-            m0 = float("nan") if m0 is None or pd.isna(m0) else float(m0)
-            w0 = 0.0 if w0 is None or pd.isna(w0) else float(w0)
-            skip = sp.skip if b > 0 and before > 0 else 0
-            x = pdf[sp.src].to_numpy(dtype="float64", na_value=np.nan)
-            vals = np.full(len(x), np.nan)
-            vals[skip:] = _seeded(x[skip:], sp.alpha, m0, w0)
-            pdf[sp.out] = vals
-        return pdf[out_names]
-
-    return joined.groupBy(*bkeys).applyInPandas(run, out_schema)
+    return df.join(seeds, bkeys, "left")

@@ -18,6 +18,8 @@ one-row-per-block table. Exponential means use the block scan in :mod:`ohlcspark
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ CORE = "_core"
 
 # Windows over a block cost far more than moving it, so blocks are cut small enough to share out.
 DEFAULT_BLOCK_ROWS = 1 << 14
-# Windows longer than this use a difference of running sums instead of re-aggregating the frame.
-LONG_FRAME = 128
+# Rows that a window adds up at once; longer windows are put together from such runs.
+PIECE = 128
 
 
 @dataclass(frozen=True)
@@ -128,21 +130,28 @@ def _running(lay: Layout):
     return lay.window.rowsBetween(Window.unboundedPreceding, 0)
 
 
+def _in_pieces(total, lay: Layout, n: int) -> Column:
+    """``total`` over the last n rows, put together from runs of at most PIECE rows.
+
+    Each row adds up its latest run once and looks the earlier ones up, so a long window costs little
+    more than a short one, and nothing is subtracted that could swallow small values.
+    """
+    if n <= PIECE:
+        return total.over(_frame(lay, n))
+    latest, rest = total.over(_frame(lay, PIECE)), n % PIECE
+    runs = [latest, *[F.lag(latest, k).over(lay.window) for k in range(PIECE, n - rest, PIECE)]]
+    if rest:
+        runs.append(total.over(lay.window.rowsBetween(1 - n, rest - n)))
+    return reduce(add, [F.coalesce(run, F.lit(0)) for run in runs])
+
+
 def rolling_count(c: str | Column, lay: Layout, n: int) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    if n <= LONG_FRAME:
-        return F.count(c).over(_frame(lay, n))
-    run = F.count(c).over(_running(lay))
-    return run - F.coalesce(F.lag(run, n).over(lay.window), F.lit(0))
+    return _in_pieces(F.count(c), lay, n)
 
 
 def rolling_sum(c: str | Column, lay: Layout, n: int) -> Column:
-    """Sum of the non-null values of the last n rows (prefix-sum difference for long frames)."""
-    c = F.col(c) if isinstance(c, str) else c
-    if n <= LONG_FRAME:
-        return F.sum(c).over(_frame(lay, n))
-    run = F.sum(F.coalesce(c, F.lit(0.0))).over(_running(lay))
-    return run - F.coalesce(F.lag(run, n).over(lay.window), F.lit(0.0))
+    """Sum of the non-null values of the last n rows."""
+    return _in_pieces(F.sum(c), lay, n)
 
 
 def rolling_mean(c: str | Column, lay: Layout, n: int) -> Column:
@@ -166,12 +175,6 @@ def rolling_std(c: str | Column, lay: Layout, n: int) -> Column:
     return F.when(F.count(c).over(_frame(lay, n)) == n, F.stddev_samp(c).over(_frame(lay, n)))
 
 
-def partial_frame_list(c: str | Column, lay: Layout, n: int) -> Column:
-    """The values of the last n rows, or of all rows so far when fewer exist."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.collect_list(c).over(_frame(lay, n))
-
-
 def running_totals(df: DataFrame, lay: Layout, values: dict[str, Column]) -> DataFrame:
     """Add exact sums from the first row of each series for every ``name: value`` pair.
 

@@ -67,7 +67,6 @@ def add_multitimeframe(df: DataFrame, lay: Layout) -> DataFrame:
     df = ind.add_bollinger(df, lay, BB_PERIODS, names={
         n: (f"BOL_BB_UPPER_{h}", f"BOL_BB_MIDDLE_{h}", f"BOL_BB_LOWER_{h}", f"BOL_width_{h}")
         for n, h in zip(BB_PERIODS, HORIZONS)})
-    df = ind.add_cci(df, lay, CCI_PERIODS, names=_by_horizon(CCI_PERIODS, "TREND_CCI_{h}"))
 
     # RSI for the oscillator columns and, with period 5, for the short stochastic RSI.
     rsi_periods = sorted(set(RSI_PERIODS) | set(STOCH_PERIODS))
@@ -79,6 +78,7 @@ def add_multitimeframe(df: DataFrame, lay: Layout) -> DataFrame:
         ind.rsi_plan(lay, rsi_periods, names=rsi_names),
         ind.adx_plan(lay, MOM_PERIODS, names=_by_horizon(MOM_PERIODS, "MOM_ADX_{h}")),
         ind.chaikin_plan(lay, out="_chaikin", adl="_adl"),
+        ind.cci_plan(CCI_PERIODS, names=_by_horizon(CCI_PERIODS, "TREND_CCI_{h}")),
     ]
     df = ind.run_plans(df, lay, plans)
     df = df.withColumns({f"OSC_RSI_{h}": F.col(rsi_names[n]) for n, h in zip(RSI_PERIODS, HORIZONS)})
@@ -134,10 +134,6 @@ def add_legacy(df: DataFrame, lay: Layout) -> DataFrame:
     df = ind.add_sma(df, lay, list(LEGACY_SMA), names=LEGACY_SMA)
     df = ind.add_atr(df, lay, list(LEGACY_ATR), names=LEGACY_ATR)
     df = ind.add_stoch_k(df, lay, list(LEGACY_STOCH), names=LEGACY_STOCH)
-    cci = {**{n: f"_cci{n}" for n in LEGACY_CCI}, **{n: f"_cci{n}" for n in LEGACY_ROC}}
-    df = ind.add_cci(df, lay, sorted(cci), names=cci)
-    df = df.withColumns({**{v: F.col(cci[n]) for n, v in LEGACY_CCI.items()},
-                         **{v: F.col(cci[n]) for n, v in LEGACY_ROC.items()}}).drop(*set(cci.values()))
     bb = {n: (f"_bbu{n}", f"_bbm{n}", f"_bbl{n}", None) for n in LEGACY_BB}
     df = ind.add_bollinger(df, lay, LEGACY_BB, names=bb)
     df = df.withColumns({
@@ -150,5 +146,6 @@ def add_legacy(df: DataFrame, lay: Layout) -> DataFrame:
         ind.macd_plan(LEGACY_MACD, names={s: (f"MACD_{s[0]}_{s[1]}s", f"SIGNAL_{s[0]}_{s[1]}s") for s in LEGACY_MACD}),
         ind.rsi_plan(lay, list(LEGACY_RSI), names=LEGACY_RSI),
         ind.chaikin_plan(lay, out="CHAIKIN", adl="_adl", with_adl=False),
+        ind.cci_plan([*LEGACY_CCI, *LEGACY_ROC], names={**LEGACY_CCI, **LEGACY_ROC}),
     ]
     return ind.run_plans(df, lay, plans).withColumn("ADL", F.coalesce("_adl", F.lit(0.0))).drop("_adl", "_adl_n")

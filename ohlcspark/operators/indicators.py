@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ohlcspark.functions.ewm import Ewm, add_ewms, span_alpha
+from ohlcspark.functions.ewm import Ewm, Spread, add_ewms, span_alpha
 from ohlcspark.functions.numeric import div
 from ohlcspark.functions.series import (
     Layout,
     lag,
-    partial_frame_list,
     rolling_count,
     rolling_max,
     rolling_mean,
@@ -31,7 +30,7 @@ def run_plans(df: DataFrame, lay: Layout, plans: list[list]) -> DataFrame:
     """Run indicator plans together, batching their exponential means round by round.
 
     A plan is a list of steps: a callable ``DataFrame -> DataFrame`` or a list of :class:`Ewm`
-    specs. The r-th Ewm list of every plan runs in one :func:`add_ewms` call, after each plan's
+    and :class:`Spread` specs. The r-th Ewm list of every plan runs in one :func:`add_ewms` call, after each plan's
     steps before it, so a whole feature set needs as many block scans as its deepest chain of
     exponential means rather than one per indicator.
     """
@@ -352,19 +351,16 @@ def add_rolling_means(df: DataFrame, lay: Layout, src: str, periods, names=None)
     return df.withColumns({names[n]: rolling_mean(src, lay, n) for n in periods})
 
 
-def add_cci(df: DataFrame, lay: Layout, periods, constant: float = 0.015, names=None) -> DataFrame:
+def cci_plan(periods, constant: float = 0.015, names=None) -> list:
     """(tp - mean) / (c * mean absolute deviation) over the last n rows (fewer at the start)."""
     names = names or {n: f"cci_{n}" for n in periods}
-    df = df.withColumn("_tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
-    out = {}
-    for n in periods:
-        xs = partial_frame_list("_tp", lay, n)
-        df = df.withColumn(f"_tps{n}", xs)
-        arr = F.col(f"_tps{n}")
-        m = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
-        df = df.withColumn(f"_m{n}", m)
-        mad = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col(f"_m{n}"))) / F.size(arr)
-        df = df.withColumn(f"_mad{n}", mad)
-        out[names[n]] = F.when(F.col(f"_mad{n}") != 0, (F.col("_tp") - F.col(f"_m{n}")) / (constant * F.col(f"_mad{n}")))
-    df = df.withColumns(out)
-    return df.drop("_tp", *[f"_{p}{n}" for n in periods for p in ("tps", "m", "mad")])
+    return [
+        lambda df: df.withColumn("_typical", (F.col("high") + F.col("low") + F.col("close")) / 3),
+        [Spread("_typical", n, f"_far{n}") for n in periods],
+        lambda df: df.withColumns({names[n]: F.col(f"_far{n}") / constant for n in periods})
+        .drop("_typical", *[f"_far{n}" for n in periods]),
+    ]
+
+
+def add_cci(df: DataFrame, lay: Layout, periods, constant: float = 0.015, names=None) -> DataFrame:
+    return run_plans(df, lay, [cci_plan(periods, constant, names)])

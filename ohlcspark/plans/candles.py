@@ -188,7 +188,7 @@ def rolling_mean(spark, base_dir):
 
 def psar(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parabolic stop-and-reverse with step 0.02 and cap 0.2 of every candle."""
-    return parabolic_stop(candles(spark, base_dir))
+    return parabolic_stop(candles(spark, base_dir), block_rows=block_rows(spark))
 
 
 def cci(spark, base_dir):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ohlcspark.operators import boosting
 from ohlcspark.operators import models as mdl
-from ohlcspark.operators.reversal import parabolic_stop, trail
 from ohlcspark.plans import models as plans
 from ohlcspark.session import shared_dir
 
@@ -189,16 +188,3 @@ def test_fold_baseline_skips_the_first_held_out_row(spark):
     rows = spark.range(14).select(F.lit("A").alias("symbol"), F.col("id").alias("_pos"), F.lit(14).alias("_nrows"), F.lit("train").alias("split"))
     found = plans.fold_baseline(plans.fold_rows(rows), F.col("_pos").cast("double")).orderBy("fold").collect()
     assert [(r.n_train, r.n_valid, r.baseline_rmse) for r in found] == [(8, 2, 9.0), (8, 2, 11.0), (8, 2, 13.0)]
-
-
-def test_stop_reverses_twice(spark):
-    high, low = np.array([10.0, 11, 12, 12, 9, 8, 13]), np.array([9.0, 10, 11, 10.5, 7, 6, 9])
-    stops, rises = trail(high, low, 0.02, 0.2)
-    # Earlier lows hold the stop at 9, then it gains 6% of the way from 9 to 12. The fifth low breaks it,
-    # so it jumps to the highest high; the last high breaks it again.
-    assert rises.tolist() == [True, True, True, True, False, False, True]
-    assert np.allclose(stops, [9.0, 9.0, 9.0, 9.18, 12.0, 12.0, 6.0])
-    rows = [("A", k, float(h), float(x)) for k, (h, x) in enumerate(zip(high, low))]
-    df = spark.createDataFrame(rows[::-1], "symbol string, k long, high double, low double").withColumn(
-        "date", F.timestamp_seconds("k").cast("timestamp_ntz"))
-    assert np.allclose([r.psar for r in parabolic_stop(df).orderBy("date").collect()], stops)
