@@ -1,4 +1,4 @@
-"""Holes in the candle history, and what logged buy signals would have earned over it."""
+"""Holes in the candle history, longer candles, and what signals and strategies would have earned."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ohlcspark.functions.numeric import div
 from ohlcspark.functions.series import DEFAULT_BLOCK_ROWS, POS, finish, lag, layout, with_position
+from ohlcspark.operators import strategies as st
+from ohlcspark.operators.timeframes import resample
 from ohlcspark.plans import forecasts
-from ohlcspark.plans.common import block_rows, candles
+from ohlcspark.plans.common import OHLCV, block_rows, candles, laid_out
 from ohlcspark.sources.klines import DAY
 from ohlcspark.sources.tables import table_path
 
@@ -80,3 +82,15 @@ def signal_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each logged model's buy signals would have earned per day."""
     bought = forecasts.probability_rows(spark, base_dir).filter("signal = 1").select("model_id", "symbol", "date")
     return replay_signals(bought.join(forecasts.outcomes(spark, base_dir), ["symbol", "date"]))
+
+
+def resample_candles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-minute, hourly and daily candles of every symbol."""
+    return resample(candles(spark, base_dir).select("symbol", "date", *OHLCV))
+
+
+def strategy_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What four technical-analysis strategies would have earned per USDT pair and day, after fees."""
+    pairs = candles(spark, base_dir).filter(F.col("symbol").endswith("_USDT"))
+    df, lay = laid_out(spark, base_dir, st.HALO_STRATEGIES, 0, ["close"], pairs)
+    return st.replay(st.add_strategy_inputs(df, lay), lay, st.strategies())
