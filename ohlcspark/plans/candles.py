@@ -11,7 +11,7 @@ from ohlcspark.operators import labels as lab
 from ohlcspark.operators import splits as spl
 from ohlcspark.operators import summary as summ
 from ohlcspark.operators.reversal import parabolic_stop
-from ohlcspark.plans.common import candles, indicator_job, laid_out, output_dir
+from ohlcspark.plans.common import block_rows, candles, indicator_job, laid_out, output_dir
 from ohlcspark.sources import klines as kl
 from ohlcspark.sources.tables import CANDLE_COLUMNS
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ohlcspark.operators.reversal import parabolic_stop, trail
+from ohlcspark.plans import candles as plans
 
 
 def candle_rows(spark, series):
@@ -40,3 +41,8 @@ def test_blocks_agree_with_a_single_pass(spark, drift):
 
 def test_no_candles(spark):
     assert parabolic_stop(candle_rows(spark, {"A": [(1.0, 1.0)]}).limit(0)).count() == 0
+
+
+def test_every_candle_has_a_stop(spark, sf0001, small_blocks):
+    rows = plans.psar(spark, sf0001).cache()
+    assert rows.count() == plans.candles(spark, sf0001).count() and rows.filter("psar is null").isEmpty()
