@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ohlcspark.functions.blockwise import run_plans
 from ohlcspark.functions.numeric import div
 from ohlcspark.functions.series import Layout, finish, lag
 from ohlcspark.operators import indicators as ind
@@ -17,8 +18,9 @@ LEAST_SHARE = 1e-9
 
 
 def add_strategy_inputs(df: DataFrame, lay: Layout) -> DataFrame:
-    df = ind.add_bollinger(ind.add_sma(df, lay, (50, 200)), lay, (20,))
-    return ind.run_plans(df, lay, [ind.macd_plan(((12, 26, 9),)), ind.rsi_plan(lay, (14,))])
+    means = {n: f"sma_{n}" for n in (50, 200)}
+    plans = [ind.mean_plan(means, "close", means), ind.bollinger_plan((20,)), ind.macd_plan(((12, 26, 9),)), ind.rsi_plan((14,))]
+    return run_plans(df, lay, plans, [*means.values(), "bb_lower_20", "macd_12_26", "macd_signal_12_26_9", "rsi_14"])
 
 
 def _above(high: str, low: str) -> Column:
