@@ -9,6 +9,7 @@ from ohlcspark.functions.blockwise import rolling, rolling_std
 from ohlcspark.functions.series import positioned
 from ohlcspark.operators import features as feat
 from ohlcspark.operators import indicators as ind
+from ohlcspark.plans import pairs
 
 
 def _candles(spark, symbols, n):
@@ -48,3 +49,13 @@ def test_sixty_features_keep_no_more_on_disk_than_one_mean(spark):
     rows, lay = positioned(_candles(spark, ["A_USDT"], 4000), before=feat.HALO_MULTITIMEFRAME, block_rows=1500)
     one = _added(spark, lambda: ind.add_ema(rows, lay, [5]))
     assert _added(spark, lambda: feat.add_multitimeframe(rows, lay)) < 1.5 * one
+
+
+def test_pair_table_keeps_no_wide_rows_on_disk(spark):
+    c = _candles(spark, ["BTC_USDT", "A_USDT"], 4000)
+
+    def table(**how):
+        return pairs.pair_table(c, pairs.pair_spans(c), halo=feat.HALO_MULTITIMEFRAME, block=1500, **how)
+
+    one = _added(spark, lambda: table(add=lambda df, lay: ind.add_ema(df, lay, [5]), feature_cols=["ema_5"]))
+    assert _added(spark, table) < 1.5 * one
