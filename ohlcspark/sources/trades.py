@@ -32,9 +32,9 @@ def ingest_trades(raw: DataFrame) -> DataFrame:
 
 def write_trade_table(trades: DataFrame, path: str) -> None:
     """Publish the trade table partitioned by symbol and day; an overwrite makes reruns identical."""
-    # A busy pair's day is dealt by hour, so that it is not left to one task.
-    (trades.withColumn("day", F.to_date("ts")).repartition("symbol", "day", F.hour("ts"))
-     .sortWithinPartitions("ts", "trade_id")
+    # A pair's day is one file unless it is large: Spark splits only partitions that grow beyond its advisory size.
+    (trades.withColumn("day", F.to_date("ts")).hint("rebalance", F.col("symbol"), F.col("day"))
+     .sortWithinPartitions("symbol", "day", "ts", "trade_id")
      .write.mode("overwrite").partitionBy("symbol", "day").parquet(path))
 
 
