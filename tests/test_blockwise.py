@@ -37,7 +37,7 @@ def test_rolling_values_equal_their_definition():
     x = np.random.default_rng(1).normal(size=400)
     x[[5, 200]] = np.nan
     x[250:300] = 0.1
-    for n in (1, 2, 3, 14, 50):
+    for n in (1, 2, 3, 14, 50, 128, 150):
         for found, want in ((rolling(x, n), np.sum), (rolling(x, n, np.maximum), np.max)):
             assert np.allclose(found, [want(x[k - n + 1 : k + 1]) if k >= n - 1 else np.nan for k in range(len(x))], equal_nan=True)
     found = rolling_std(x, 14)
