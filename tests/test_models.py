@@ -188,3 +188,13 @@ def test_fold_baseline_skips_the_first_held_out_row(spark):
     rows = spark.range(14).select(F.lit("A").alias("symbol"), F.col("id").alias("_pos"), F.lit(14).alias("_nrows"), F.lit("train").alias("split"))
     found = plans.fold_baseline(plans.fold_rows(rows), F.col("_pos").cast("double")).orderBy("fold").collect()
     assert [(r.n_train, r.n_valid, r.baseline_rmse) for r in found] == [(8, 2, 9.0), (8, 2, 11.0), (8, 2, 13.0)]
+
+
+def test_sums_of_halves_are_those_of_their_rows():
+    draw = np.random.default_rng(6)
+    cells = draw.integers(0, boosting.BINS, (5, 300)) + np.arange(5)[:, None] * boosting.BINS
+    leaf, above, pull, mass = draw.integers(0, 4, 300), draw.random(300) < 0.3, draw.normal(size=300), draw.random(300)
+    above[leaf == 2] = True
+    whole = boosting._sums(cells, slice(None), leaf, 4, pull, mass)
+    halves = boosting._halves(whole, cells, leaf, above, pull, mass)
+    assert np.allclose(halves, boosting._sums(cells, slice(None), 2 * leaf + above, 8, pull, mass))
