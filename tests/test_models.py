@@ -198,3 +198,10 @@ def test_sums_of_halves_are_those_of_their_rows():
     whole = boosting._sums(cells, slice(None), leaf, 4, pull, mass)
     halves = boosting._halves(whole, cells, leaf, above, pull, mass)
     assert np.allclose(halves, boosting._sums(cells, slice(None), 2 * leaf + above, 8, pull, mass))
+
+
+def test_sums_over_all_rows_are_those_of_one_leaf():
+    draw = np.random.default_rng(7)
+    bins, pull, mass = draw.integers(0, boosting.BINS, (5, 300)), draw.normal(size=300), draw.random(300)
+    cells = bins + np.arange(5)[:, None] * boosting.BINS
+    assert np.array_equal(boosting._whole_sums(bins, pull, mass), boosting._sums(cells, slice(None), np.zeros(300, int), 1, pull, mass))
