@@ -1,6 +1,7 @@
 """Model jobs on small planted tables, and the trailing stop on a hand-worked series."""
 
 import math
+import time
 import uuid
 
 import numpy as np
@@ -205,3 +206,18 @@ def test_sums_over_all_rows_are_those_of_one_leaf():
     bins, pull, mass = draw.integers(0, boosting.BINS, (5, 300)), draw.normal(size=300), draw.random(300)
     cells = bins + np.arange(5)[:, None] * boosting.BINS
     assert np.array_equal(boosting._whole_sums(bins, pull, mass), boosting._sums(cells, slice(None), np.zeros(300, int), 1, pull, mass))
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    plans.stored(spark, shared_dir(spark, uuid.uuid4().hex), lambda: spark.range(1000).repartition(3, "id"))
+    for _ in range(50):
+        if not (left := _shuffle_files(spark) - before):
+            break
+        time.sleep(0.1)
+    assert not left
