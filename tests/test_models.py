@@ -208,6 +208,13 @@ def test_sums_over_all_rows_are_those_of_one_leaf():
     assert np.array_equal(boosting._whole_sums(bins, pull, mass), boosting._sums(cells, slice(None), np.zeros(300, int), 1, pull, mass))
 
 
+def test_models_that_take_turns_get_the_same_trees(spark):
+    samples = boosting.deal(_slow(spark, models=3, n=300), ["model", "part"])
+    found = [boosting.boost(samples, boosting.Preset(40, 3, 0.3, "auc", 10), True, shared_dir(spark, uuid.uuid4().hex), parts)
+             .orderBy("model", "share", "tree").collect() for parts in (1, 2)]
+    assert found[0] == found[1] and {r.model for r in found[0]} == {0, 1, 2}
+
+
 def _shuffle_files(spark) -> set[str]:
     files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
     return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
