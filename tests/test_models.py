@@ -215,6 +215,14 @@ def test_models_that_take_turns_get_the_same_trees(spark):
     assert found[0] == found[1] and {r.model for r in found[0]} == {0, 1, 2}
 
 
+def test_correlated_inputs_of_both_precisions(spark):
+    draw = np.random.default_rng(9)
+    a, b = draw.normal(size=(2, 100))
+    df = spark.createDataFrame([("A", k, *map(float, v)) for k, v in enumerate(zip(a, b, a, b))], "symbol string, k long, a double, b float, c float, d double")
+    found = mdl.correlated(df.withColumn("date", F.timestamp_seconds("k").cast("timestamp_ntz")), list("abcd"), 0.99).collect()
+    assert sorted(map(tuple, found)) == [("A", "a", "c"), ("A", "b", "d")]
+
+
 def _shuffle_files(spark) -> set[str]:
     files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
     return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
