@@ -3,11 +3,13 @@
 import math
 import time
 import uuid
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ohlcspark.functions.series import materialize
 from ohlcspark.operators import boosting
 from ohlcspark.operators import models as mdl
 from ohlcspark.plans import models as plans
@@ -236,3 +238,46 @@ def test_stored_tables_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not left
+
+
+def test_steps_of_a_stored_table_are_removed(spark):
+    def files() -> set:
+        return {path for path in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*")}
+
+    kept, before = materialize(spark.range(5)), files()
+    assert before
+    assert plans.stored(spark, shared_dir(spark, uuid.uuid4().hex), lambda: materialize(spark.range(1000))).count() == 1000
+    assert files() == before and kept.count() == 5
+
+
+def test_models_move_a_bounded_number_of_rows(spark, monkeypatch):
+    samples = boosting.deal(_slow(spark, models=3, n=300).withColumn("symbol", F.concat(F.lit("S"), 9 - F.col("model"))), ["model", "part"])
+    preset, found = boosting.Preset(40, 3, 0.3, "auc", 10), []
+    for room in (boosting.MOVED_ROWS, 450):
+        monkeypatch.setattr(boosting, "MOVED_ROWS", room)
+        found.append(boosting.boost(samples, preset, True, shared_dir(spark, uuid.uuid4().hex)).orderBy("model", "share", "tree").collect())
+    assert found[0] == found[1] and {r.model for r in found[0]} == {0, 1, 2}
+    turns = [part.groupBy("model").count().collect() for part, _ in boosting.in_turns(samples, *boosting.model_sizes(samples, "fit"))]
+    assert sorted(r.model for turn in turns for r in turn) == [0, 1, 2] and len(turns) > 1
+
+
+def test_stretches_keep_within_their_room():
+    assert boosting.stretches([("a", 3), ("b", 4), ("c", 9), ("d", 1), ("e", 7)], 8) == [[("a", 3), ("b", 4)], [("c", 9)], [("d", 1), ("e", 7)]]
+    assert boosting.stretches([], 8) == []
+
+
+def test_pairs_built_in_turns_are_all_there(spark, monkeypatch):
+    c = spark.range(400).select(F.element_at(F.array(*map(F.lit, ("A_USDT", "B_USDT", "C_BTC", "BTC_USDT"))), (F.col("id") % 4 + 1).cast("int")).alias("symbol"),
+                                F.timestamp_seconds("id").cast("timestamp_ntz").alias("date"), *[F.lit(1.0).alias(k) for k in plans.OHLCV], F.lit(0).alias("_day"))
+    folder, built = shared_dir(spark, uuid.uuid4().hex), []
+
+    def pair_table(_, spans, **__):
+        built.append([r.symbol for r in spans.collect()])
+        return spans
+
+    monkeypatch.setattr(plans, "candles", lambda *_: c)
+    monkeypatch.setattr(plans, "run_dir", lambda _, __, name: f"{folder}/{name}")
+    monkeypatch.setattr(plans.pairs, "pair_table", pair_table)
+    monkeypatch.setattr(plans, "BUILT_ROWS", 150)
+    assert sorted(r.symbol for r in plans.pair_rows(spark, "").collect()) == ["A_USDT", "B_USDT"]
+    assert built == [["A_USDT"], ["B_USDT"]]
